@@ -406,7 +406,8 @@ def report_summary(tx: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-RECENT_TREND_ORDER = (F.col("transaction_date").desc(),)
+def _recent_trend_order():
+    return (F.col("transaction_date").desc(),)
 
 
 def report_recent_trend(tx: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -419,11 +420,12 @@ def report_recent_trend(tx: DataFrame, as_of: datetime, days: int = 7) -> DataFr
             "transaction_date", "total_transactions", "transactions_with_revenue",
             "revenue_completeness_pct", "daily_status", "total_revenue",
         )
-        .orderBy(*RECENT_TREND_ORDER)
+        .orderBy(*_recent_trend_order())
     )
 
 
-WEAK_DIMENSION_ORDER = (F.col("revenue_completeness_pct").asc(), F.col("dimension_type"), F.col("dimension_value"))
+def _weak_dimension_order():
+    return (F.col("revenue_completeness_pct").asc(), F.col("dimension_type"), F.col("dimension_value"))
 
 
 def report_weak_dimensions(tx: DataFrame, threshold_pct: float = 95.0) -> DataFrame:
@@ -435,18 +437,19 @@ def report_weak_dimensions(tx: DataFrame, threshold_pct: float = 95.0) -> DataFr
             "dimension_type", "dimension_value", "total_transactions", "transactions_with_null_revenue",
             "revenue_completeness_pct", "dimension_status",
         )
-        .orderBy(*WEAK_DIMENSION_ORDER)
+        .orderBy(*_weak_dimension_order())
     )
 
 
-TOP_CLIENT_ORDER = (F.col("transactions_with_null_revenue").desc(), F.col("client_id").asc_nulls_last())
+def _top_client_order():
+    return (F.col("transactions_with_null_revenue").desc(), F.col("client_id").asc_nulls_last())
 
 
 def report_top_clients(tx: DataFrame, as_of: datetime, n: int = 20) -> DataFrame:
     """Report part 4: the ``n`` clients with the most NULL-revenue transactions (a top-k)."""
     return (
         revenue_by_client(tx, as_of)
-        .orderBy(*TOP_CLIENT_ORDER)
+        .orderBy(*_top_client_order())
         .limit(n)
         .select(
             "client_id", "total_transactions", "transactions_with_null_revenue",
@@ -455,18 +458,19 @@ def report_top_clients(tx: DataFrame, as_of: datetime, n: int = 20) -> DataFrame
     )
 
 
-LATEST_ISSUE_ORDER = (
-    F.col("transaction_time").desc_nulls_last(),
-    F.col("transaction_id").asc_nulls_last(),
-    F.col("client_id").asc_nulls_last(),
-)
+def _latest_issue_order():
+    return (
+        F.col("transaction_time").desc_nulls_last(),
+        F.col("transaction_id").asc_nulls_last(),
+        F.col("client_id").asc_nulls_last(),
+    )
 
 
 def report_latest_issues(tx: DataFrame, as_of: datetime, n: int = 10) -> DataFrame:
     """Report part 5: the ``n`` most recent revenue issues, zero and negative included (a top-k)."""
     return (
         revenue_issues(tx, as_of)
-        .orderBy(*LATEST_ISSUE_ORDER)
+        .orderBy(*_latest_issue_order())
         .limit(n)
         .select(
             "transaction_id", "client_id", "transaction_time", "channel", "device",
@@ -489,12 +493,12 @@ def revenue_report(
     }
 
 
-REPORT_PART_ORDER = {
-    "overall_summary": (F.col("section"),),
-    "recent_trend": RECENT_TREND_ORDER,
-    "weak_dimensions": WEAK_DIMENSION_ORDER,
-    "top_clients": TOP_CLIENT_ORDER,
-    "latest_issues": LATEST_ISSUE_ORDER,
+_REPORT_PART_ORDER = {
+    "overall_summary": lambda: (F.col("section"),),
+    "recent_trend": _recent_trend_order,
+    "weak_dimensions": _weak_dimension_order,
+    "top_clients": _top_client_order,
+    "latest_issues": _latest_issue_order,
 }
 
 
@@ -502,7 +506,7 @@ def report_as_table(parts: dict[str, DataFrame]) -> DataFrame:
     """All report parts in one table: part number, section, position in the part, fields as JSON."""
     out = None
     for number, (name, df) in enumerate(parts.items(), start=1):
-        order = REPORT_PART_ORDER.get(name, tuple(F.col(c) for c in df.columns))
+        order = _REPORT_PART_ORDER[name]() if name in _REPORT_PART_ORDER else tuple(F.col(c) for c in df.columns)
         part = df.select(
             F.lit(number).alias("part"),
             F.lit(name).alias("section"),
