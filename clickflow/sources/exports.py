@@ -35,6 +35,8 @@ def read_events_csv(
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -57,6 +59,8 @@ def write_events_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -81,5 +85,7 @@ def write_issue_csv(rows: DataFrame, path: str, single_file: bool = False) -> No
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
