@@ -78,10 +78,29 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ALERTS_SCHEMA).parquet(path).select(*ALERTS_ORDER)
 
 
+def _stored_run_ids(spark: SparkSession, path: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return spark.read.schema(T.StructType([T.StructField("run_id", T.LongType())])).parquet(path).select("run_id").distinct()
+
+
 def seed_history(metrics: DataFrame, alerts: DataFrame, metrics_path: str, alerts_path: str) -> None:
-    """Load existing history rows into the stores (idempotent: their runs are replaced)."""
-    write_metrics(metrics, metrics_path)
-    write_alerts(alerts, alerts_path)
+    """Load existing history rows into the stores, skipping runs the metrics store already holds.
+
+    Idempotent: a run written before is left as it is, a missing run is added
+    with its alerts.
+    """
+    spark = metrics.sparkSession
+    stored = _stored_run_ids(spark, metrics_path)
+    if stored is not None:
+        metrics = metrics.join(stored, "run_id", "left_anti")
+        alerts = alerts.join(metrics.select("run_id"), "run_id", "left_semi")
+    if stored is None or not metrics.isEmpty():
+        write_alerts(alerts, alerts_path)
+        write_metrics(metrics, metrics_path)
 
 
 def append_run(run_id: int, metrics_row: DataFrame, alerts: DataFrame, metrics_path: str, alerts_path: str) -> None:
