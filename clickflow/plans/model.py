@@ -15,7 +15,7 @@ from clickflow.plans.common import (
     all_transactions,
     enriched_events,
 )
-from clickflow.session import prepare_session, shared_work_dir
+from clickflow.session import folder_tag, prepare_session, shared_work_dir
 from clickflow.sources.tables import RAW_EVENT_COLUMNS, read_clickstream
 
 
@@ -83,7 +83,7 @@ def clickstream_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     ``<checkpoint dir>/clickstream_model/``. Returns the attribution table.
     """
     prepare_session(spark)
-    base = shared_work_dir(spark, "clickstream_model")
+    base = shared_work_dir(spark, f"clickstream_model/{folder_tag(data_dir)}")
     raw = read_clickstream(spark, data_dir)
     landed = raw.select(
         F.col("row_id").cast("long").alias("row_id"),

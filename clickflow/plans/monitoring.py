@@ -9,7 +9,7 @@ from clickflow.operators import monitoring as mon
 from clickflow.operators import sessions as session_ops
 from clickflow.operators.enrich import events_enriched
 from clickflow.plans.common import ALERT_CHECK_AS_OF, MONITOR_RUN_TIME
-from clickflow.session import prepare_session, shared_work_dir
+from clickflow.session import folder_tag, prepare_session, shared_work_dir
 from clickflow.sources import history
 from clickflow.sources.tables import read_alerts_history, read_clickstream, read_metrics_history
 
@@ -28,7 +28,7 @@ def load_staging_table(spark: SparkSession, raw: DataFrame, staging_path: str) -
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the staging table with the whole clickstream as one delivery; return it."""
     prepare_session(spark)
-    path = shared_work_dir(spark, "monitoring/staging")
+    path = shared_work_dir(spark, f"monitoring/staging/{folder_tag(data_dir)}")
     stored = load_staging_table(spark, read_clickstream(spark, data_dir), path)
     return stored.select(*mon.STAGING_COLUMNS)
 
@@ -86,7 +86,7 @@ def daily_load_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     rerunning it replaces its own rows. Returns the metrics row.
     """
     prepare_session(spark)
-    base = shared_work_dir(spark, "monitoring")
+    base = shared_work_dir(spark, f"monitoring/{folder_tag(data_dir)}")
     metrics_path, alerts_path = f"{base}/metrics_history", f"{base}/alerts_history"
     past_metrics = read_metrics_history(spark, data_dir)
     history.seed_history(past_metrics, read_alerts_history(spark, data_dir), metrics_path, alerts_path)
@@ -113,7 +113,7 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     daily_load_and_monitor(spark, data_dir)
     daily_load_and_monitor(spark, data_dir)
-    base = shared_work_dir(spark, "monitoring")
+    base = shared_work_dir(spark, f"monitoring/{folder_tag(data_dir)}")
     return history.read_metrics(spark, f"{base}/metrics_history")
 
 

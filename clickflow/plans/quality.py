@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import quality as q
-from clickflow.session import prepare_session, shared_work_dir
+from clickflow.session import folder_tag, prepare_session, shared_work_dir
 from clickflow.sources import exports
 from clickflow.sources.tables import EXPORT_COLUMNS, read_event_log
 
@@ -124,7 +124,7 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     under ``<checkpoint dir>/cleaned_events/``.
     """
     log = _log(spark, data_dir)
-    base = shared_work_dir(spark, "cleaned_events")
+    base = shared_work_dir(spark, f"cleaned_events/{folder_tag(data_dir)}")
     q.flag_issues(log).write.mode("overwrite").parquet(f"{base}/flagged")
     flagged = spark.read.parquet(f"{base}/flagged")
     q.issue_rows(flagged).write.mode("overwrite").parquet(f"{base}/quarantine")
@@ -166,4 +166,4 @@ def event_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = _log(spark, data_dir)
     text = log.select(*[F.col(c).cast("string").alias(c) if c != "row_id" else F.col(c) for c in log.columns])
-    return validate_export(spark, text, shared_work_dir(spark, "event_file_validation"), full_output=True)
+    return validate_export(spark, text, shared_work_dir(spark, f"event_file_validation/{folder_tag(data_dir)}"), full_output=True)

@@ -43,6 +43,13 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}"
 
 
+def folder_tag(path: str) -> str:
+    """A short stable tag for a data folder, so state kept for different folders never mixes."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the session's checkpoint folder, creating a local one only when none is set.
 
