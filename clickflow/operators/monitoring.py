@@ -95,29 +95,32 @@ def coverage_measures(purchase_parts=PURCHASE_LIKE_PARTS) -> list[Column]:
     ]
 
 
-def health_measures(st: DataFrame) -> DataFrame:
-    """One row of a load's measures, from one scan and one keyed aggregate.
+def health_measures(st: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row of a load's measures (one row per ``by`` group), from one scan and one keyed aggregate.
 
     total_events, bad_timestamps, bad_ts_pct; tx_count, tx_with_revenue,
-    tx_with_revenue_ratio; total_revenue; duplicate_tx_count. Every count is
-    0, never NULL, on an empty load.
+    tx_with_revenue_ratio; total_revenue; duplicate_tx_count (ids repeated
+    within the group). Every count is 0, never NULL, on an empty load.
     """
-    one = st.agg(
+    one = st.groupBy(*by).agg(
         *volume_measures(st),
         *coverage_measures(),
         F.sum("revenue_val").alias("_rev_sum"),
     )
     ids = F.col("transaction_id")
-    dup = (
+    repeated = (
         st.filter(ids.isNotNull() & (strip_ws(ids) != ""))
-        .groupBy("transaction_id")
+        .groupBy(*by, "transaction_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
+        .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("duplicate_tx_count"))
     )
+    joined = one.join(repeated, list(by), "left") if by else one.crossJoin(repeated)
     total = F.col("total_events").cast("long")
     tx = F.col("tx_count").cast("long")
-    return one.crossJoin(dup).select(
+    return joined.select(
+        *by,
         total.alias("total_events"),
         F.col("bad_timestamps").cast("long").alias("bad_timestamps"),
         F.when(total > 0, F.col("bad_timestamps") / total).otherwise(F.lit(0.0)).alias("bad_ts_pct"),
@@ -125,7 +128,7 @@ def health_measures(st: DataFrame) -> DataFrame:
         F.col("tx_with_revenue").cast("long").alias("tx_with_revenue"),
         F.when(tx > 0, F.col("tx_with_revenue") / tx).otherwise(F.lit(1.0)).alias("tx_with_revenue_ratio"),
         F.coalesce(F.round(F.col("_rev_sum"), 2), F.lit(0)).cast("decimal(18,2)").alias("total_revenue"),
-        F.col("duplicate_tx_count").cast("long").alias("duplicate_tx_count"),
+        F.coalesce(F.col("duplicate_tx_count"), F.lit(0)).cast("long").alias("duplicate_tx_count"),
     )
 
 
@@ -145,7 +148,12 @@ def status_column(
     )
 
 
-def alerts(measures: DataFrame, critical_coverage: float = 0.80, critical_duplicates: int = 5) -> DataFrame:
+def alerts(
+    measures: DataFrame,
+    critical_coverage: float = 0.80,
+    critical_duplicates: int = 5,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Zero to two alert rows (severity, alert_name, detail) from a measures row.
 
     The warning uses the status rule; the critical alert is independent, so a
@@ -175,7 +183,7 @@ def alerts(measures: DataFrame, critical_coverage: float = 0.80, critical_duplic
             F.when(crit, F.struct(F.lit("critical").alias("severity"), F.lit("Severe pipeline problem").alias("alert_name"), crit_detail.alias("detail"))),
         )
     )
-    return measures.select(F.inline(items))
+    return measures.select(*keep, F.inline(items))
 
 
 def session_reconciliation(raw_rows: DataFrame, sessions: DataFrame | None) -> DataFrame:

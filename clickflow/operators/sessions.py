@@ -31,38 +31,48 @@ from clickflow.functions.timestamps import minute_index, second_index
 DAY_SECONDS = 86_400
 
 
-def session_assign(
-    events: DataFrame,
+def number_sessions(
+    rows: DataFrame,
+    key_col: str,
+    start_col: str,
+    end_col: str | None = None,
+    tie_cols: tuple[str, ...] = (),
     gap_minutes: int = 30,
-    bucket_seconds: int = DAY_SECONDS,
-    key_col: str = "client_id",
-    ts_col: str = "event_ts",
-    keep: tuple[str, ...] = (),
+    bucket_seconds: int | None = DAY_SECONDS,
 ) -> DataFrame:
-    """row_id, client_id, session_seq (from 1 per client) and the ``keep`` columns.
+    """Add ``session_seq`` to rows that are points or intervals in time, per key.
+
+    Rows are ordered by start (NULL first), then ``tie_cols``. A row starts a
+    session when it is the key's first, when its start is NULL, when the row
+    before has a NULL start, or when more than ``gap_minutes`` minute
+    boundaries lie between the latest end so far and its start. With
+    ``end_col`` None each row is a point (end = start).
 
-    ``bucket_seconds`` sets the first-level split; smaller buckets spread a
-    heavy client over more tasks.
+    ``bucket_seconds`` splits each key's history into time buckets for the
+    two-level numbering described in the module docstring. Intervals that
+    reach into a later bucket need ``bucket_seconds=None`` (one bucket per key).
     """
-    ev = events.select(
-        "row_id",
-        F.col(key_col).alias("client_id"),
-        F.col(ts_col).alias("_ts"),
-        *keep,
-    ).withColumns(
+    end = F.col(end_col) if end_col else F.col(start_col)
+    bucket = (
+        time_bucket(F.col(start_col), bucket_seconds)
+        if bucket_seconds
+        else F.when(F.col(start_col).isNull(), F.lit(NULL_BUCKET)).otherwise(F.lit(0)).cast("long")
+    )
+    ev = rows.withColumns(
         {
-            "_ck": null_safe_key(F.col("client_id")),
-            "_bk": time_bucket(F.col("_ts"), bucket_seconds),
-            "_min": minute_index(F.col("_ts")),
+            "_ck": null_safe_key(F.col(key_col)),
+            "_bk": bucket,
+            "_smin": minute_index(F.col(start_col)),
+            "_emin": minute_index(end),
         }
     )
-    in_bucket = Window.partitionBy("_ck", "_bk").orderBy("_ts", "row_id")
-    prev_min = F.lag("_min").over(in_bucket)
+    in_bucket = Window.partitionBy("_ck", "_bk").orderBy(F.col(start_col), *[F.col(c) for c in tie_cols])
+    prev_max = F.max("_emin").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     ev = ev.withColumn(
         "_brk",
         F.when(F.col("_bk") == NULL_BUCKET, F.lit(1))
-        .when(prev_min.isNull(), F.lit(0))
-        .when(F.col("_min") - prev_min > gap_minutes, F.lit(1))
+        .when(prev_max.isNull(), F.lit(0))
+        .when(F.col("_smin") - prev_max > gap_minutes, F.lit(1))
         .otherwise(F.lit(0)),
     ).withColumn(
         "_run",
@@ -70,37 +80,54 @@ def session_assign(
     )
 
     summary = ev.groupBy("_ck", "_bk").agg(
-        F.min("_min").alias("_first_min"),
-        F.max("_min").alias("_last_min"),
+        F.min("_smin").alias("_first_min"),
+        F.max("_emin").alias("_last_max"),
         F.max("_run").alias("_internal"),
     )
-    by_client = Window.partitionBy("_ck").orderBy("_bk")
-    prev_last = F.lag("_last_min").over(by_client)
+    by_key = Window.partitionBy("_ck").orderBy("_bk")
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    prior_max = F.max("_last_max").over(before)
     summary = summary.withColumn(
         "_first_brk",
         F.when(F.col("_bk") == NULL_BUCKET, F.lit(0))
-        .when(prev_last.isNull(), F.lit(1))
-        .when(F.col("_first_min") - prev_last > gap_minutes, F.lit(1))
+        .when(prior_max.isNull(), F.lit(1))
+        .when(F.col("_first_min") - prior_max > gap_minutes, F.lit(1))
         .otherwise(F.lit(0)),
     )
     summary = summary.withColumn(
         "_base",
-        F.coalesce(
-            F.sum(F.col("_first_brk") + F.col("_internal")).over(
-                by_client.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        )
+        F.coalesce(F.sum(F.col("_first_brk") + F.col("_internal")).over(before), F.lit(0))
         + F.col("_first_brk"),
     ).select("_ck", "_bk", "_base")
 
     joined = ev.join(summary, ["_ck", "_bk"], "inner")
-    return joined.select(
-        "row_id",
+    return joined.withColumn("session_seq", (F.col("_base") + F.col("_run")).cast("long")).drop(
+        "_ck", "_bk", "_smin", "_emin", "_brk", "_run", "_base"
+    )
+
+
+def session_assign(
+    events: DataFrame,
+    gap_minutes: int = 30,
+    bucket_seconds: int = DAY_SECONDS,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """row_id, client_id, session_seq (from 1 per client) and the ``keep`` columns.
+
+    Events are points at event_ts, ties broken by row_id. ``bucket_seconds``
+    sets the first-level split; smaller buckets spread a heavy client over
+    more tasks.
+    """
+    cols = ["row_id", "client_id"] + [c for c in ("event_ts",) + keep if c not in ("row_id", "client_id")]
+    numbered = number_sessions(
+        events.select(*dict.fromkeys(cols)),
         "client_id",
-        (F.col("_base") + F.col("_run")).cast("long").alias("session_seq"),
-        *keep,
+        "event_ts",
+        tie_cols=("row_id",),
+        gap_minutes=gap_minutes,
+        bucket_seconds=bucket_seconds,
     )
+    return numbered.select("row_id", "client_id", "session_seq", *keep)
 
 
 def sessions(
