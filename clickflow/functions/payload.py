@@ -35,9 +35,13 @@ def is_valid_json(text: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """The parsed payload when ``text`` is one strictly valid JSON object, else NULL."""
-    value = strict_json(text)
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+    """The parsed payload when ``text`` is one strictly valid JSON object, else NULL.
+
+    A valid JSON value is an object exactly when its first non-blank character
+    is '{', which is far cheaper to test than the value's type.
+    """
+    first = F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
+    return F.when(first == "{", strict_json(text))
 
 
 def scalar_text(obj: Column, key: str) -> Column:

@@ -23,22 +23,32 @@ ISO_DATETIME = (
 US_DATETIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
 
 
+# White space removed around time text: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def _iso_parts(text: Column):
+    """(matches, wall-clock body 'yyyy-MM-dd[T ]HH:mm:ss[.f]', zone or '').
+
+    One pattern test validates the shape; the parts are then cut at fixed
+    positions (the zone, when present, is the trailing 'Z' or 6 characters),
+    which is much cheaper than extracting regex groups.
+    """
     t = strip_ws(text)
-    date = F.regexp_extract(t, ISO_DATETIME, 1)
-    hm = F.regexp_extract(t, ISO_DATETIME, 2)
-    sec = F.regexp_extract(t, ISO_DATETIME, 3)
-    zone = F.regexp_extract(t, ISO_DATETIME, 4)
-    local = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
+    n = F.length(t)
+    has_offset = (F.substring(t, -6, 1).isin("+", "-")) & (F.substring(t, -3, 1) == ":") & (n > 10)
+    zone = F.when(t.endswith("Z"), F.lit("Z")).when(has_offset, F.substring(t, -6, 6)).otherwise(F.lit(""))
+    body = F.substring(t, F.lit(1), n - F.length(zone))
+    body_len = F.length(body)
+    local = (
+        F.when(body_len == 10, F.concat(body, F.lit("T00:00:00")))
+        .when(body_len == 16, F.concat(body, F.lit(":00")))
+        .otherwise(body)
     )
     return t.rlike(ISO_DATETIME), local, zone
 
@@ -47,11 +57,12 @@ def parse_iso_instant(text: Column) -> Column:
     """ISO time text -> UTC instant (``timestamp``); NULL when unreadable.
 
     Text without a zone is UTC; an offset is applied. Invalid dates or hours
-    give NULL. The result does not depend on the session time zone.
+    give NULL. The canonical text always carries its zone, so the result does
+    not depend on the session time zone.
     """
     matches, local, zone = _iso_parts(text)
     canonical = F.concat(local, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(matches, F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+    return F.when(matches, canonical.try_cast("timestamp"))
 
 
 def parse_iso_wall_clock(text: Column) -> Column:
@@ -67,13 +78,10 @@ def parse_us_instant(text: Column) -> Column:
     """``MM/dd/yyyy HH:mm`` text -> UTC instant; NULL for any other text."""
     t = strip_ws(text)
     canonical = F.concat(
-        F.regexp_extract(t, US_DATETIME, 3), F.lit("-"),
-        F.regexp_extract(t, US_DATETIME, 1), F.lit("-"),
-        F.regexp_extract(t, US_DATETIME, 2), F.lit("T"),
-        F.regexp_extract(t, US_DATETIME, 4), F.lit(":"),
-        F.regexp_extract(t, US_DATETIME, 5), F.lit(":00Z"),
+        F.substring(t, 7, 4), F.lit("-"), F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2),
+        F.lit("T"), F.substring(t, 12, 5), F.lit(":00Z"),
     )
-    return F.when(t.rlike(US_DATETIME), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+    return F.when(t.rlike(US_DATETIME), canonical.try_cast("timestamp"))
 
 
 def parse_export_instant(text: Column) -> Column:
@@ -83,13 +91,8 @@ def parse_export_instant(text: Column) -> Column:
 
 def zone_form(text: Column) -> Column:
     """The zone written at the end of a time text: 'Z', '+HH:mm', '-HH:mm' or 'none'."""
-    t = strip_ws(text)
-    offset = F.regexp_extract(t, r"([+-]\d{2}:\d{2})$", 1)
-    return (
-        F.when(t.endswith("Z"), F.lit("Z"))
-        .when(offset != "", offset)
-        .otherwise(F.lit("none"))
-    )
+    _matches, _local, zone = _iso_parts(text)
+    return F.when(zone == "", F.lit("none")).otherwise(zone)
 
 
 def minute_index(ts: Column) -> Column:
