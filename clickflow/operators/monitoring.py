@@ -79,54 +79,51 @@ def _bad_ts(st: DataFrame) -> Column:
     return F.col("timestamp_parsed").isNull() | F.coalesce(strip_ws(F.col("timestamp_str")) == "", F.lit(True))
 
 
-def volume_measures(st: DataFrame) -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(_bad_ts(st)).alias("bad_timestamps"),
-    ]
-
-
-def coverage_measures(purchase_parts=PURCHASE_LIKE_PARTS) -> list[Column]:
+def _coverage_conditions(purchase_parts=PURCHASE_LIKE_PARTS) -> dict[str, Column]:
+    """Purchase-like rows, and those of them with a readable revenue."""
     purchase_like = name_contains_any(F.col("event_name"), purchase_parts)
     covered = F.col("revenue_val").isNotNull() | F.coalesce(F.col("_rev_or_total"), F.lit(False))
-    return [
-        F.count_if(purchase_like).alias("tx_count"),
-        F.count_if(purchase_like & covered).alias("tx_with_revenue"),
-    ]
+    return {"_tx": purchase_like, "_covered": purchase_like & covered}
 
 
 def health_measures(st: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row of a load's measures (one row per ``by`` group), from one scan and one keyed aggregate.
+    """One row of a load's measures (one row per ``by`` group), from a single scan.
 
     total_events, bad_timestamps, bad_ts_pct; tx_count, tx_with_revenue,
     tx_with_revenue_ratio; total_revenue; duplicate_tx_count (ids repeated
-    within the group). Every count is 0, never NULL, on an empty load.
+    within the group). The row measures are first summed per order id (rows
+    without an id form one group, which map-side partial aggregation keeps
+    cheap), then per load; repeated ids are counted in the second step, so
+    the payload is parsed once. Every count is 0, never NULL, on an empty load.
     """
-    one = st.groupBy(*by).agg(
-        *volume_measures(st),
-        *coverage_measures(),
+    per_id = st.groupBy(*by, "transaction_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(_bad_ts(st)).alias("_bad"),
+        *[F.count_if(c).alias(n) for n, c in _coverage_conditions().items()],
         F.sum("revenue_val").alias("_rev_sum"),
     )
     ids = F.col("transaction_id")
-    repeated = (
-        st.filter(ids.isNotNull() & (strip_ws(ids) != ""))
-        .groupBy(*by, "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("duplicate_tx_count"))
+    repeated_id = ids.isNotNull() & (strip_ws(ids) != "") & (F.col("_n") > 1)
+    one = per_id.groupBy(*by).agg(
+        F.sum("_n").alias("total_events"),
+        F.sum("_bad").alias("bad_timestamps"),
+        F.sum("_tx").alias("tx_count"),
+        F.sum("_covered").alias("tx_with_revenue"),
+        F.sum("_rev_sum").alias("_rev_sum"),
+        F.count_if(repeated_id).alias("duplicate_tx_count"),
     )
-    joined = one.join(repeated, list(by), "left") if by else one.crossJoin(repeated)
-    total = F.col("total_events").cast("long")
-    tx = F.col("tx_count").cast("long")
-    return joined.select(
+    total = F.coalesce(F.col("total_events"), F.lit(0)).cast("long")
+    bad = F.coalesce(F.col("bad_timestamps"), F.lit(0)).cast("long")
+    tx = F.coalesce(F.col("tx_count"), F.lit(0)).cast("long")
+    covered = F.coalesce(F.col("tx_with_revenue"), F.lit(0)).cast("long")
+    return one.select(
         *by,
         total.alias("total_events"),
-        F.col("bad_timestamps").cast("long").alias("bad_timestamps"),
-        F.when(total > 0, F.col("bad_timestamps") / total).otherwise(F.lit(0.0)).alias("bad_ts_pct"),
+        bad.alias("bad_timestamps"),
+        F.when(total > 0, bad / total).otherwise(F.lit(0.0)).alias("bad_ts_pct"),
         tx.alias("tx_count"),
-        F.col("tx_with_revenue").cast("long").alias("tx_with_revenue"),
-        F.when(tx > 0, F.col("tx_with_revenue") / tx).otherwise(F.lit(1.0)).alias("tx_with_revenue_ratio"),
+        covered.alias("tx_with_revenue"),
+        F.when(tx > 0, covered / tx).otherwise(F.lit(1.0)).alias("tx_with_revenue_ratio"),
         F.coalesce(F.round(F.col("_rev_sum"), 2), F.lit(0)).cast("decimal(18,2)").alias("total_revenue"),
         F.coalesce(F.col("duplicate_tx_count"), F.lit(0)).cast("long").alias("duplicate_tx_count"),
     )
