@@ -364,8 +364,13 @@ def category_drift(df: DataFrame, baseline_days: int = 7, time_col: str = "event
         F.to_date(parse_export_instant(_col_or_null(df, time_col))).alias("period_start"),
         F.lower(F.col("event_name")).alias("category"),
     ).filter(F.col("period_start").isNotNull())
-    counts = dated.groupBy("period_start", "category").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "_cat", null_safe_key(F.col("category"))
+    # one row per (date, category): small, and reused by every step below,
+    # so it is stored once instead of being recomputed from the scan each time
+    counts = (
+        dated.groupBy("period_start", "category")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_cat", null_safe_key(F.col("category")))
+        .checkpoint(eager=True)
     )
     first_day = counts.agg(F.min("period_start").alias("_d0"))
     tagged = counts.crossJoin(F.broadcast(first_day)).withColumn(

@@ -15,7 +15,7 @@ from clickflow.plans.common import (
     all_transactions,
     enriched_events,
 )
-from clickflow.session import folder_tag, prepare_session, shared_work_dir
+from clickflow.session import ensure_checkpoint_dir, folder_tag, prepare_session, shared_work_dir
 from clickflow.sources.tables import RAW_EVENT_COLUMNS, read_clickstream
 
 
@@ -69,10 +69,20 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_transactions(spark, data_dir)
 
 
+ATTRIBUTION_INPUT = ("row_id", "client_id", "event_ts", "event_name", "transaction_id", "revenue", "channel", "device_category")
+
+
 def attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its 7-day first-click and last-click channels (computed in one plan)."""
-    en = enriched_events(spark, data_dir)
-    return attribution_ops.attribute(transactions_op(en), en)
+    """Every transaction with its 7-day first-click and last-click channels.
+
+    The raw lines are parsed once: the enriched columns the lookups need and
+    the transactions are checkpointed to the shared checkpoint folder, and the
+    searches read those instead of re-parsing the raw text for each branch.
+    """
+    ensure_checkpoint_dir(spark)
+    en = enriched_events(spark, data_dir).select(*ATTRIBUTION_INPUT).checkpoint(eager=True)
+    tx = transactions_op(en).checkpoint(eager=True)
+    return attribution_ops.attribute(tx, en)
 
 
 def clickstream_model_build(spark: SparkSession, data_dir: str) -> DataFrame:

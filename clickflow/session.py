@@ -30,14 +30,7 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     or the folder given to ``setCheckpointDir``), so that every executor and a
     restarted driver see the same files.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir for the session"
-        )
-    base = base.rstrip("/")
+    base = ensure_checkpoint_dir(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
     return f"{base}/{name}"
@@ -51,10 +44,10 @@ def folder_tag(path: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder, creating a local one only when none is set.
+    """The session's checkpoint folder; a local one is created only when none is set.
 
-    Meant for local runs and tests; on a cluster the folder comes from
-    ``spark.checkpoint.dir``.
+    The fallback is for local sessions and tests; on a cluster the folder
+    comes from ``spark.checkpoint.dir`` and must be shared storage.
     """
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get(
         "spark.checkpoint.dir", None
