@@ -94,13 +94,16 @@ def timezone_offsets(raw: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_clients(enriched: DataFrame, first_day: date, end_day: date, rsd: float = 0.01) -> DataFrame:
+def daily_active_clients(enriched: DataFrame, first_day: date, end_day: date, lg_config_k: int = 14) -> DataFrame:
     """Events and approximate distinct clients per UTC day in [first_day, end_day).
 
-    Distinct clients use HyperLogLog++ (``approx_count_distinct``) with
-    relative standard deviation ``rsd``: a fixed-size mergeable sketch per day,
-    so a heavy day costs the same as a light one. The calendar is generated
-    from the two dates and left-joined, so empty days give 0.
+    Distinct clients use a HyperLogLog sketch per day (``hll_sketch_agg``) with
+    2**lg_config_k buckets (relative standard error about 1.04 / 2**(k/2),
+    0.8% for k = 14; small days are counted exactly in the sketch's list
+    mode). Sketches merge across partitions, so a heavy day costs the same as
+    a light one and no day's clients are ever gathered in one place. The
+    calendar is generated from the two dates and left-joined, so empty days
+    give 0.
     """
     spark = enriched.sparkSession
     days = (end_day - first_day).days
@@ -114,10 +117,10 @@ def daily_active_clients(enriched: DataFrame, first_day: date, end_day: date, rs
         .groupBy(F.to_date("event_ts").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("client_id", rsd).alias("approx_clients"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_config_k)).alias("approx_clients"),
         )
     )
-    return F.broadcast(calendar).join(daily, "event_date", "left").select(
+    return calendar.join(daily, "event_date", "left").select(
         "event_date",
         F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
         F.coalesce(F.col("approx_clients"), F.lit(0)).cast("long").alias("approx_clients"),
