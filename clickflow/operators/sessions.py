@@ -137,10 +137,10 @@ def sessions(
 ) -> DataFrame:
     """One row per (client_id, session_seq) with start, end, counts, channel, device, duration.
 
-    unique_pages is the exact number of distinct non-NULL page URLs. It is
-    computed in two aggregation steps (first per session and page, then per
-    session), both with map-side partial aggregation, so a long crawler session
-    is spread over its pages instead of landing in one task.
+    unique_pages is the exact number of distinct non-NULL page URLs. Spark
+    plans the distinct count as a two-level aggregate (first per session and
+    page, then per session), so a long crawler session is spread over its
+    pages instead of landing in one task.
     """
     assigned = session_assign(
         enriched,
@@ -148,20 +148,13 @@ def sessions(
         bucket_seconds=bucket_seconds,
         keep=("event_ts", "page_url", "channel", "device_category"),
     )
-    per_page = assigned.groupBy("client_id", "session_seq", "page_url").agg(
-        F.min("event_ts").alias("_start"),
-        F.max("event_ts").alias("_end"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("channel").alias("_channel"),
-        F.max("device_category").alias("_device"),
-    )
-    per_session = per_page.groupBy("client_id", "session_seq").agg(
-        F.min("_start").alias("session_start"),
-        F.max("_end").alias("session_end"),
-        F.sum("_n").alias("events_count"),
-        F.count("page_url").alias("unique_pages"),
-        F.max("_channel").alias("channel"),
-        F.max("_device").alias("device"),
+    per_session = assigned.groupBy("client_id", "session_seq").agg(
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("events_count"),
+        F.count_distinct("page_url").alias("unique_pages"),
+        F.max("channel").alias("channel"),
+        F.max("device_category").alias("device"),
     )
     return per_session.select(
         F.concat(F.coalesce(F.col("client_id"), F.lit("")), F.lit("_"), F.col("session_seq").cast("string")).alias(
