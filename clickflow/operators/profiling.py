@@ -56,13 +56,44 @@ def duplicate_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def timestamp_order_issues(raw: DataFrame, lower_bound: datetime) -> DataFrame:
+def previous_in_order(
+    df: DataFrame,
+    keys: tuple[str, ...],
+    order_col: str,
+    value_col: str,
+    bucket_size: int,
+) -> DataFrame:
+    """Add ``_prev``: ``value_col`` of the row before, per key, in ``order_col`` order.
+
+    Two levels, so that no window holds a key's whole history: rows are
+    windowed per (key, order bucket) of ``bucket_size`` consecutive order
+    values; the first row of a bucket takes the last value of the key's
+    nearest earlier non-empty bucket, found from one summary row per (key,
+    bucket) and joined back on the same columns as the big side's
+    partitioning. Keys must not be NULL.
+    """
+    bucketed = df.withColumn("_ob", F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long"))
+    w = Window.partitionBy(*keys, "_ob").orderBy(order_col)
+    bucketed = bucketed.withColumn("_prev_in", F.lag(value_col).over(w)).withColumn(
+        "_first_in", F.row_number().over(w) == 1
+    )
+    summary = bucketed.groupBy(*keys, "_ob").agg(F.max_by(value_col, order_col).alias("_last"))
+    summary = summary.withColumn(
+        "_prev_bucket_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_ob"))
+    ).drop("_last")
+    joined = bucketed.join(summary, [*keys, "_ob"], "inner")
+    return joined.withColumn(
+        "_prev", F.when(F.col("_first_in"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
+    ).drop("_ob", "_prev_in", "_first_in", "_prev_bucket_last")
+
+
+def timestamp_order_issues(raw: DataFrame, lower_bound: datetime, bucket_size: int = 1_000_000) -> DataFrame:
     """Events outside [lower_bound, received_at], or earlier than the previous readable line.
 
     The order check compares each readable line with the nearest earlier
-    readable line of the same client in the same delivered file (by row_id);
-    the window is partitioned by (client, file), so one delivery of a heavy
-    client is the largest unit of work.
+    readable line of the same client in the same delivered file (by row_id),
+    using the two-level ``previous_in_order`` so that a heavy client's lines in
+    one delivery are split into row_id buckets of ``bucket_size``.
     """
     lb = lower_bound if lower_bound.tzinfo else lower_bound.replace(tzinfo=timezone.utc)
     ev = raw.select(
@@ -70,11 +101,13 @@ def timestamp_order_issues(raw: DataFrame, lower_bound: datetime) -> DataFrame:
         parse_iso_instant(F.col("timestamp")).alias("event_ts"),
     ).filter(F.col("event_ts").isNotNull())
     out_of_range = (F.col("event_ts") < F.lit(lb).cast("timestamp")) | (F.col("event_ts") > F.col("received_at"))
-    w = Window.partitionBy("client_id", "source_file").orderBy("row_id")
-    prev = F.when(F.col("client_id").isNotNull(), F.lag("event_ts").over(w))
-    flagged = ev.select(
+    keyed = previous_in_order(
+        ev.filter(F.col("client_id").isNotNull()), ("client_id", "source_file"), "row_id", "event_ts", bucket_size
+    )
+    unkeyed = ev.filter(F.col("client_id").isNull()).withColumn("_prev", F.lit(None).cast("timestamp"))
+    flagged = keyed.unionByName(unkeyed).select(
         "row_id", "client_id", "source_file", "event_ts",
-        F.when(out_of_range, "out_of_range").when(prev > F.col("event_ts"), "out_of_order").alias("issue"),
+        F.when(out_of_range, "out_of_range").when(F.col("_prev") > F.col("event_ts"), "out_of_order").alias("issue"),
     )
     return flagged.filter(F.col("issue").isNotNull())
 

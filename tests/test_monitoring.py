@@ -182,3 +182,13 @@ def test_daily_active_clients(spark, folder, raw):
         assert r.events == events.get(r.event_date, 0)
         exact = len(days.get(r.event_date, ()))
         assert abs(r.approx_clients - exact) <= 0.05 * exact
+
+
+def test_order_issues_small_buckets_give_same_answer(spark, small_dir):
+    from clickflow.operators.profiling import timestamp_order_issues
+    from clickflow.sources.tables import read_clickstream
+
+    raw = read_clickstream(spark, small_dir)
+    whole = {tuple(r) for r in timestamp_order_issues(raw, datetime(2025, 9, 1)).collect()}
+    split = {tuple(r) for r in timestamp_order_issues(raw, datetime(2025, 9, 1), bucket_size=97).collect()}
+    assert whole == split and whole
