@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.keys import NULL_BUCKET, null_safe_key, time_bucket
 from clickflow.functions.timestamps import minute_index, second_index
+from clickflow.operators.transactions import name_contains_any
 
 DAY_SECONDS = 86_400
 
@@ -172,3 +173,51 @@ def sessions(
         .cast("long")
         .alias("session_duration_seconds"),
     )
+
+
+# Lower-cased event-name fragments of cart additions in raw tracking lines.
+CART_NAME_PARTS = ("add_to_cart",)
+
+
+def channel_conversion_funnel(
+    enriched: DataFrame,
+    purchase_parts: tuple[str, ...] = ("checkout_completed", "purchase", "order_complete"),
+    cart_parts: tuple[str, ...] = CART_NAME_PARTS,
+    gap_minutes: int = 30,
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Per session channel and session start date: sessions, with a cart, with a purchase, rates.
+
+    Sessions are those of ``sessions`` (channel = greatest channel of the
+    session); sessions without a start time are dated NULL. Each session is
+    reduced to two flags in one aggregate, then counted per (channel, date).
+    """
+    flagged = enriched.select(
+        "row_id", "client_id", "event_ts", "channel",
+        name_contains_any(F.col("event_name"), cart_parts).cast("int").alias("_cart"),
+        name_contains_any(F.col("event_name"), purchase_parts).cast("int").alias("_buy"),
+    )
+    assigned = session_assign(
+        flagged, gap_minutes=gap_minutes, bucket_seconds=bucket_seconds, keep=("event_ts", "channel", "_cart", "_buy")
+    )
+    per_session = assigned.groupBy("client_id", "session_seq").agg(
+        F.max("channel").alias("channel"),
+        F.to_date(F.min("event_ts")).alias("session_date"),
+        F.max("_cart").alias("_cart"),
+        F.max("_buy").alias("_buy"),
+    )
+    funnel = per_session.groupBy("channel", "session_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("_cart").cast("long").alias("cart_sessions"),
+        F.sum("_buy").cast("long").alias("purchase_sessions"),
+        F.sum(F.col("_cart") * F.col("_buy")).cast("long").alias("cart_and_purchase_sessions"),
+    )
+    return funnel.select(
+        "channel", "session_date", F.col("sessions").cast("long").alias("sessions"),
+        "cart_sessions", "purchase_sessions", "cart_and_purchase_sessions",
+        (F.col("cart_sessions") / F.col("sessions")).alias("cart_rate"),
+        (F.col("purchase_sessions") / F.col("sessions")).alias("purchase_rate"),
+        F.when(F.col("cart_sessions") > 0, F.col("cart_and_purchase_sessions") / F.col("cart_sessions")).alias(
+            "cart_to_purchase_rate"
+        ),
+    )

@@ -64,6 +64,11 @@ def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_ops.sessions(enriched_events(spark, data_dir))
 
 
+def channel_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, cart sessions and purchase sessions per channel and day, with conversion rates."""
+    return session_ops.channel_conversion_funnel(enriched_events(spark, data_dir))
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase events rolled up per order id and client."""
     return all_transactions(spark, data_dir)

@@ -104,3 +104,29 @@ def test_sessions_hour_buckets_give_same_numbers(spark, small_dir):
     by_day = {(r.row_id, r.session_seq) for r in session_assign(en).collect()}
     by_hour = {(r.row_id, r.session_seq) for r in session_assign(en, bucket_seconds=3600).collect()}
     assert by_day == by_hour
+
+
+def test_channel_conversion_funnel(spark, folder, expected):
+    from collections import defaultdict
+
+    seq = ref.session_seq(expected["enriched"])
+    per = defaultdict(list)
+    for e in expected["enriched"]:
+        per[(e["client_id"], seq[e["row_id"]])].append(e)
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for evs in per.values():
+        channel = max(e["channel"] for e in evs)
+        times = [e["event_ts"] for e in evs if e["event_ts"] is not None]
+        day = min(times).date() if times else None
+        cart = any("add_to_cart" in (e["event_name"] or "").lower() for e in evs)
+        buy = any(ref.is_purchase(e["event_name"]) for e in evs)
+        w = want[(channel, day)]
+        w[0] += 1
+        w[1] += cart
+        w[2] += buy
+        w[3] += cart and buy
+    got = {
+        (r.channel, r.session_date): [r.sessions, r.cart_sessions, r.purchase_sessions, r.cart_and_purchase_sessions]
+        for r in model.channel_conversion_funnel(spark, folder).collect()
+    }
+    assert got == dict(want)
