@@ -6,18 +6,19 @@ one before it. Events without a time sort first in their client's history and
 each forms a session of its own. All NULL client ids form one client.
 
 Scale: a single window over each client's whole history would put a heavy
-client (a crawler can hold a third of all rows) in one task. The numbering is
-therefore done in two levels, like a parallel prefix sum:
-
-1. rows are partitioned by (client, time bucket); inside a bucket a window
-   finds the gaps and counts sessions started so far;
-2. one summary row per (client, bucket) says how many sessions the bucket
-   starts and its last minute; a window over these summaries (at most one row
-   per bucket of the data span per client) gives each bucket the number of
-   sessions started before it and whether its first event continues the
-   previous bucket's session;
-3. the summary is joined back on (client, bucket), which keeps the big side's
-   partitioning, and the two counts are added.
+client (a crawler can hold a third of all rows) in one task. Instead:
+
+* events are reduced to their distinct (client, minute) pairs with a partial
+  aggregate - the gap rule cannot split a minute - so a client contributes at
+  most one row per minute of the time span, however many events it sends;
+* those minutes are numbered in two levels, like a parallel prefix sum
+  (``number_sessions``): windows per (client, time bucket) find the gaps and
+  count sessions started so far; one summary row per (client, bucket) and a
+  window over the summaries give each bucket the sessions started before it
+  and whether it continues the previous bucket's session; an equi-join on
+  (client, bucket) adds the two;
+* the numbers are joined back to the events on (client, minute), and events
+  without a time are ranked per client in row-id buckets the same way.
 """
 
 from __future__ import annotations
@@ -107,28 +108,68 @@ def number_sessions(
     )
 
 
+def _rank_in_key(rows: DataFrame, bucket_size: int) -> DataFrame:
+    """Add ``_rank``: 1, 2, ... per ``_ck`` in row_id order, in two levels.
+
+    Row-id buckets of ``bucket_size`` are counted per key, a window over those
+    counts (one row per bucket) gives each bucket's starting rank, and a
+    window per (key, bucket) ranks its rows; no task holds a key's rows whole.
+    """
+    bucketed = rows.withColumn("_rb", F.floor(F.col("row_id") / F.lit(bucket_size)).cast("long"))
+    counts = bucketed.groupBy("_ck", "_rb").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn(
+        "_start",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy("_ck").orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_ck", "_rb", "_start")
+    ranked = bucketed.join(counts, ["_ck", "_rb"], "inner").withColumn(
+        "_rank", F.col("_start") + F.row_number().over(Window.partitionBy("_ck", "_rb").orderBy("row_id"))
+    )
+    return ranked.drop("_rb", "_start")
+
+
 def session_assign(
     events: DataFrame,
     gap_minutes: int = 30,
     bucket_seconds: int = DAY_SECONDS,
     keep: tuple[str, ...] = (),
+    row_bucket: int = 1_000_000,
 ) -> DataFrame:
     """row_id, client_id, session_seq (from 1 per client) and the ``keep`` columns.
 
-    Events are points at event_ts, ties broken by row_id. ``bucket_seconds``
-    sets the first-level split; smaller buckets spread a heavy client over
-    more tasks.
+    The gap rule only looks at the minute of each event, so sessions are
+    numbered over the distinct (client, minute) pairs - a partial aggregate
+    with at most one row per client per minute of the time span, however many
+    events a client sends - and the numbers are joined back to the rows on
+    (client, minute). Each client's events without a time come first, one
+    session each in row_id order (ranked in row-id buckets of ``row_bucket``);
+    the timed sessions are numbered after them.
     """
-    cols = ["row_id", "client_id"] + [c for c in ("event_ts",) + keep if c not in ("row_id", "client_id")]
+    cols = list(dict.fromkeys(["row_id", "client_id", "event_ts", *keep]))
+    ev = events.select(*cols).withColumns(
+        {"_ck": null_safe_key(F.col("client_id")), "_m": minute_index(F.col("event_ts"))}
+    )
+    timed = ev.filter(F.col("_m").isNotNull())
+    untimed = ev.filter(F.col("_m").isNull())
+
+    untimed_per_key = untimed.groupBy("_ck").agg(F.count(F.lit(1)).alias("_untimed"))
+    minutes = timed.groupBy("_ck", "_m").agg(F.count(F.lit(1)).alias("_n"))
+    minutes = minutes.withColumn("_minute_ts", F.timestamp_seconds(F.col("_m") * 60))
     numbered = number_sessions(
-        events.select(*dict.fromkeys(cols)),
-        "client_id",
-        "event_ts",
-        tie_cols=("row_id",),
-        gap_minutes=gap_minutes,
-        bucket_seconds=bucket_seconds,
+        minutes.withColumnRenamed("_ck", "_client"), "_client", "_minute_ts",
+        gap_minutes=gap_minutes, bucket_seconds=bucket_seconds,
+    ).withColumnRenamed("_client", "_ck")
+    minute_seq = numbered.join(untimed_per_key, "_ck", "left").select(
+        "_ck", "_m", (F.col("session_seq") + F.coalesce(F.col("_untimed"), F.lit(0))).alias("_seq")
+    )
+    timed_rows = timed.join(minute_seq, ["_ck", "_m"], "inner").withColumn(
+        "session_seq", F.col("_seq").cast("long")
     )
-    return numbered.select("row_id", "client_id", "session_seq", *keep)
+    untimed_rows = _rank_in_key(untimed, row_bucket).withColumn("session_seq", F.col("_rank").cast("long"))
+    out = ["row_id", "client_id", "session_seq", *keep]
+    return timed_rows.select(*out).unionByName(untimed_rows.select(*out))
 
 
 def sessions(

@@ -1,7 +1,7 @@
 """Incremental sessions: events of each delivery merged into stored sessions.
 
 Stored sessions are intervals (start, end, events). A delivery's events are
-points; for the clients they touch, the clients' stored sessions and the new
+collapsed to one interval per (client, minute); for the clients they touch, the clients' stored sessions and the new
 points are re-sessionized together as intervals with the same gap rule
 (``number_sessions``), which merges late events into the right session,
 bridges two sessions an event falls between, and leaves other clients as
@@ -53,15 +53,20 @@ def streaming_sessions(
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         prepare_session(s)
+        # Events of one client within one minute can never be split by the
+        # gap rule, so the delivery is first collapsed to one interval per
+        # (client, minute): the merge window then holds at most one row per
+        # minute of the span for a client, however many events it sent.
         points = (
             events_enriched(df)
             .filter(F.col("client_id").isNotNull() & F.col("event_ts").isNotNull())
-            .select(
-                "client_id",
-                F.col("event_ts").alias("session_start"),
-                F.col("event_ts").alias("session_end"),
-                F.lit(1).cast("long").alias("events_count"),
+            .groupBy("client_id", F.date_trunc("minute", "event_ts").alias("_minute"))
+            .agg(
+                F.min("event_ts").alias("session_start"),
+                F.max("event_ts").alias("session_end"),
+                F.count(F.lit(1)).cast("long").alias("events_count"),
             )
+            .drop("_minute")
         )
 
         def compute() -> DataFrame:

@@ -106,6 +106,16 @@ def test_sessions_hour_buckets_give_same_numbers(spark, small_dir):
     assert by_day == by_hour
 
 
+def test_untimed_rows_ranked_across_row_buckets(spark, odd_dir):
+    from clickflow.operators.sessions import session_assign
+    from clickflow.plans.common import enriched_events
+
+    en = enriched_events(spark, odd_dir)
+    whole = {(r.row_id, r.session_seq) for r in session_assign(en).collect()}
+    split = {(r.row_id, r.session_seq) for r in session_assign(en, row_bucket=7).collect()}
+    assert whole == split
+
+
 def test_channel_conversion_funnel(spark, folder, expected):
     from collections import defaultdict
 
