@@ -92,8 +92,9 @@ def test_attribution_smaller_buckets_give_same_answer(spark, small_dir):
     en = enriched_events(spark, small_dir)
     tx = transactions(en)
     by_day = {tuple(r) for r in attribute(tx, en).collect()}
-    by_hour = {tuple(r) for r in attribute(tx, en, bucket_seconds=3600).collect()}
-    assert by_day == by_hour
+    by_hour = {tuple(r) for r in attribute(tx, en, fine_seconds=3600).collect()}
+    by_second = {tuple(r) for r in attribute(tx, en, fine_seconds=1, coarse_seconds=3600).collect()}
+    assert by_day == by_hour == by_second
 
 
 def test_sessions_hour_buckets_give_same_numbers(spark, small_dir):
