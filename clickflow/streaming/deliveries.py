@@ -69,9 +69,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are clustered by the partition column first, so each partition is
+    written by one task as one file instead of one small file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -105,7 +110,9 @@ class StagedPublisher:
         stage = f"{self.stage_root}/batch={batch_id}"
         content = compute()
         if not path_exists(spark, f"{stage}/_SUCCESS"):
-            content.write.mode("overwrite").partitionBy(self.partition_col).parquet(stage)
+            content.repartition(self.partition_col).write.mode("overwrite").partitionBy(
+                self.partition_col
+            ).parquet(stage)
             self._made.add(stage)
         staged = spark.read.schema(content.schema).parquet(stage)
         if not staged.isEmpty():
