@@ -14,7 +14,7 @@ from clickflow.sources import history
 from clickflow.sources.tables import read_alerts_history, read_clickstream, read_metrics_history
 
 
-def _staging(spark: SparkSession, data_dir: str, keep_flags: bool = True) -> DataFrame:
+def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return mon.staging_rows(read_clickstream(spark, data_dir))
 
