@@ -89,17 +89,24 @@ class StagedPublisher:
     The new content of the touched partitions is first written to a staging
     folder named after the batch id; the staging write's success marker
     makes it final. Publishing then copies the staged partitions over the
-    table. If the job stops after staging, the rerun of the same batch skips
-    the computation (which would read a half-published table) and repeats
-    only the copy, which is idempotent. Staging folders this object wrote
-    are removed once published.
+    table. If the job stops at any point before Spark commits the batch, the
+    rerun of the same batch finds the staged content, skips the computation
+    (which would read a partly published table) and repeats only the copy,
+    which is idempotent. A staging folder is therefore kept until a later
+    batch starts - Spark starts batch n only after committing batch n - 1 -
+    and only folders this object wrote are removed.
     """
 
     def __init__(self, table_path: str, stage_root: str, partition_col: str):
         self.table_path = table_path
         self.stage_root = stage_root.rstrip("/")
         self.partition_col = partition_col
-        self._made: set[str] = set()
+        self._made: dict[int, str] = {}
+
+    def _remove_committed(self, spark: SparkSession, batch_id: int) -> None:
+        for done in [b for b in self._made if b < batch_id]:
+            fs, hpath = _fs(spark, self._made.pop(done))
+            fs.delete(hpath, True)
 
     def publish(self, spark: SparkSession, batch_id: int, compute: Callable[[], DataFrame]) -> None:
         """Stage (unless already staged) and publish the batch's partitions.
@@ -107,17 +114,14 @@ class StagedPublisher:
         ``compute`` builds the lazy DataFrame of the new partition contents; it
         is only executed when the batch has not been staged before.
         """
+        self._remove_committed(spark, batch_id)
         stage = f"{self.stage_root}/batch={batch_id}"
         content = compute()
         if not path_exists(spark, f"{stage}/_SUCCESS"):
             content.repartition(self.partition_col).write.mode("overwrite").partitionBy(
                 self.partition_col
             ).parquet(stage)
-            self._made.add(stage)
+            self._made[batch_id] = stage
         staged = spark.read.schema(content.schema).parquet(stage)
         if not staged.isEmpty():
             write_partitions(staged, self.table_path, self.partition_col)
-        if stage in self._made:
-            fs, hpath = _fs(spark, stage)
-            fs.delete(hpath, True)
-            self._made.discard(stage)
