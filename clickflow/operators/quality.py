@@ -36,6 +36,20 @@ def _col_or_null(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
+def with_row_id(df: DataFrame) -> DataFrame:
+    """The export with a numeric ``row_id`` giving each row's position.
+
+    A text ``row_id`` (as read from CSV) is cast to a number so that file
+    order is numeric, not lexical. Without one, ids are assigned once with
+    ``monotonically_increasing_id`` and the result is checkpointed, so the ids
+    stay fixed for every check; they are unique and increase in scan order,
+    but are not line numbers.
+    """
+    if "row_id" in df.columns:
+        return df.withColumn("row_id", F.col("row_id").try_cast("long"))
+    return df.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def required_fields(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """(field, present) per required field, from the schema alone; no row is read."""
     spark = df.sparkSession

@@ -145,8 +145,12 @@ def validate_export(
     Writes ``dq_summary`` (one JSON document), ``dq_issues_sample`` (CSV with
     header, even when empty) and, with ``full_output``, ``dq_full_issues``
     (every failing row). Row flags are stored once and reused by all outputs.
+    A text ``row_id`` is read as a number; an export without one gets ids
+    assigned once (``with_row_id``).
     """
     prepare_session(spark)
+    ensure_checkpoint_dir(spark)
+    export = q.with_row_id(export)
     q.flag_issues(export).write.mode("overwrite").parquet(f"{out_dir}/_flagged")
     flagged = spark.read.parquet(f"{out_dir}/_flagged")
     verdict = q.validation_verdict(export)

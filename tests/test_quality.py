@@ -258,3 +258,34 @@ def test_csv_reader_keeps_quoted_json_and_blanks(spark, tmp_path):
     assert got["2"]["value"] == " " and got["2"]["event_properties"] is None
     assert got["3"]["event_name"] is None and got["3"]["value"] == "inf" and got["3"]["event_properties"] is None
     assert json.loads(got["1"]["event_properties"]) == {"a": 1, "b": [1, 2]}
+
+
+def test_validate_csv_export_orders_rows_numerically(spark, tmp_path):
+    from clickflow.plans.quality import validate_export
+    from clickflow.sources import exports
+
+    # Made-up export for the test: ten rows, every third with a bad time.
+    lines = ["row_id,event_name,event_timestamp,user_id,transaction_id,value,event_properties"]
+    for i in range(1, 11):
+        ts = "not-a-time" if i % 3 == 0 else f"2025-09-{i:02d}T10:00:00Z"
+        lines.append(f'"{i}","page_view","{ts}","u{i}","","5",""')
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(lines) + "\n")
+    out = tmp_path / "report"
+    verdict = validate_export(spark, exports.read_events_csv(spark, str(path)), str(out), sample_size=2)
+    v = verdict.first()
+    assert v.total_rows == 10 and v.bad_timestamps == 3 and not v.failed
+    sample = spark.read.option("header", True).csv(str(out / "dq_issues_sample"))
+    assert [r.row_id for r in sample.collect()] == ["3", "6"]
+
+
+def test_validate_export_without_row_ids(spark, tmp_path):
+    from clickflow.plans.quality import validate_export
+
+    # Made-up rows for the test: no row_id column, one duplicate order id.
+    df = spark.createDataFrame(
+        [("purchase", "2025-09-01T10:00:00Z", "T1", "3"), ("purchase", "2025-09-02T10:00:00Z", "T1", "4")],
+        "event_name string, event_timestamp string, transaction_id string, value string",
+    )
+    v = validate_export(spark, df, str(tmp_path / "r")).first()
+    assert v.duplicate_tx_rows == 2 and v.fail_reasons == ["duplicate_transactions"]
