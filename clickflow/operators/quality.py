@@ -420,15 +420,20 @@ def validation_verdict(
     df: DataFrame,
     required: Sequence[str] = REQUIRED_FIELDS,
     time_col: str = "event_timestamp",
+    flagged: DataFrame | None = None,
 ) -> DataFrame:
     """One verdict row combining every check's count with the fail reasons.
 
-    Row-level flags are computed once (``flag_issues``) and summed in a single
-    aggregate; the daily checks are small aggregates of their own; the
-    one-row results are joined side by side.
+    Row-level flags (``flag_issues``) are summed in a single aggregate; pass
+    ``flagged`` when they are already stored, and the other checks then read
+    the export's columns from that stored table too. The daily checks are
+    small aggregates of their own; the one-row results are joined side by side.
     """
     missing = [f for f in required if f not in df.columns]
-    flagged = flag_issues(df, time_col=time_col)
+    if flagged is None:
+        flagged = flag_issues(df, time_col=time_col)
+    else:
+        df = flagged.select(*df.columns)
     row_counts = flagged.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("bad_timestamp").alias("bad_timestamps"),

@@ -153,7 +153,7 @@ def validate_export(
     export = q.with_row_id(export)
     q.flag_issues(export).write.mode("overwrite").parquet(f"{out_dir}/_flagged")
     flagged = spark.read.parquet(f"{out_dir}/_flagged")
-    verdict = q.validation_verdict(export)
+    verdict = q.validation_verdict(export, flagged=flagged)
     exports.write_summary_json(verdict, f"{out_dir}/dq_summary")
     exports.write_issue_csv(q.issue_sample(flagged, sample_size), f"{out_dir}/dq_issues_sample", single_file=True)
     if full_output:
