@@ -115,15 +115,17 @@ def timestamp_order_issues(raw: DataFrame, lower_bound: datetime, bucket_size: i
 def timezone_offsets(raw: DataFrame) -> DataFrame:
     """Readable event times counted by the zone form written in their text."""
     ts = parse_iso_instant(F.col("timestamp"))
+    # Unreadable rows are left out by counting readable ones per zone (the
+    # time is parsed once) rather than by a row filter on the parsed time.
     return (
         raw.select(ts.alias("event_ts"), zone_form(F.col("timestamp")).alias("zone"))
-        .filter(F.col("event_ts").isNotNull())
         .groupBy("zone")
         .agg(
-            F.count(F.lit(1)).cast("long").alias("events"),
+            F.count("event_ts").cast("long").alias("events"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
         )
+        .filter(F.col("events") > 0)
     )
 
 
@@ -141,12 +143,11 @@ def daily_active_clients(enriched: DataFrame, first_day: date, end_day: date, lg
     spark = enriched.sparkSession
     days = (end_day - first_day).days
     calendar = spark.range(days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("event_date"))
-    start = F.lit(datetime(first_day.year, first_day.month, first_day.day, tzinfo=timezone.utc)).cast("timestamp")
-    end = F.lit(datetime(end_day.year, end_day.month, end_day.day, tzinfo=timezone.utc)).cast("timestamp")
+    # The range is whole UTC days, so it is applied by the calendar join on the
+    # date; a row filter on the parsed time would be pushed below the parse
+    # and evaluate it once more per row.
     daily = (
-        enriched.filter(
-            F.col("client_id").isNotNull() & (F.col("event_ts") >= start) & (F.col("event_ts") < end)
-        )
+        enriched.filter(F.col("client_id").isNotNull())
         .groupBy(F.to_date("event_ts").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("events"),

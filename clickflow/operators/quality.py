@@ -196,9 +196,8 @@ def volume_by_period(df: DataFrame, time_col: str = "event_timestamp") -> DataFr
     gap-free calendar, so a whole-day outage shows as 0. The calendar has one
     row per day of the span.
     """
-    dated = df.select(F.to_date(parse_export_instant(_col_or_null(df, time_col))).alias("period_start")).filter(
-        F.col("period_start").isNotNull()
-    )
+    dated = df.select(F.to_date(parse_export_instant(_col_or_null(df, time_col))).alias("period_start"))
+    # rows without a readable time form a NULL day, which the calendar join drops
     counts = dated.groupBy("period_start").agg(F.count(F.lit(1)).alias("events"))
     calendar = _day_calendar(counts)
     return calendar.join(counts, "period_start", "left").select(
@@ -226,7 +225,8 @@ def daily_cardinality(df: DataFrame, field: str = "user_id", time_col: str = "ev
     dated = df.select(
         F.to_date(parse_export_instant(_col_or_null(df, time_col))).alias("period_start"),
         _col_or_null(df, field).alias("_v"),
-    ).filter(F.col("period_start").isNotNull())
+    )
+    # rows without a readable time form a NULL day, which the calendar join drops
     calendar = _day_calendar(dated.groupBy("period_start").agg(F.count(F.lit(1)).alias("_n")))
     distinct = (
         dated.filter(F.col("_v").isNotNull())
@@ -377,14 +377,17 @@ def category_drift(df: DataFrame, baseline_days: int = 7, time_col: str = "event
     dated = df.select(
         F.to_date(parse_export_instant(_col_or_null(df, time_col))).alias("period_start"),
         F.lower(F.col("event_name")).alias("category"),
-    ).filter(F.col("period_start").isNotNull())
+    )
     # one row per (date, category): small, and reused by every step below,
-    # so it is stored once instead of being recomputed from the scan each time
+    # so it is stored once instead of being recomputed from the scan each time;
+    # the NULL day of unreadable times is dropped after storing, so the time
+    # is parsed once per row
     counts = (
         dated.groupBy("period_start", "category")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("_cat", null_safe_key(F.col("category")))
         .checkpoint(eager=True)
+        .filter(F.col("period_start").isNotNull())
     )
     first_day = counts.agg(F.min("period_start").alias("_d0"))
     tagged = counts.crossJoin(F.broadcast(first_day)).withColumn(
