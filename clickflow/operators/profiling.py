@@ -63,28 +63,29 @@ def previous_in_order(
     value_col: str,
     bucket_size: int,
 ) -> DataFrame:
-    """Add ``_prev``: ``value_col`` of the row before, per key, in ``order_col`` order.
+    """Add ``_prev``: the nearest earlier non-NULL ``value_col`` per key, in ``order_col`` order.
 
     Two levels, so that no window holds a key's whole history: rows are
     windowed per (key, order bucket) of ``bucket_size`` consecutive order
-    values; the first row of a bucket takes the last value of the key's
-    nearest earlier non-empty bucket, found from one summary row per (key,
+    values; rows with nothing earlier in their bucket take the last non-NULL
+    value of the key's earlier buckets, found from one summary row per (key,
     bucket) and joined back on the same columns as the big side's
     partitioning. Keys must not be NULL.
     """
     bucketed = df.withColumn("_ob", F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long"))
     w = Window.partitionBy(*keys, "_ob").orderBy(order_col)
-    bucketed = bucketed.withColumn("_prev_in", F.lag(value_col).over(w)).withColumn(
-        "_first_in", F.row_number().over(w) == 1
+    bucketed = bucketed.withColumn(
+        "_prev_in", F.last(value_col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     )
-    summary = bucketed.groupBy(*keys, "_ob").agg(F.max_by(value_col, order_col).alias("_last"))
-    summary = summary.withColumn(
-        "_prev_bucket_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_ob"))
-    ).drop("_last")
+    summary = bucketed.groupBy(*keys, "_ob").agg(
+        F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_last")
+    )
+    before = Window.partitionBy(*keys).orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_prev_bucket_last", F.last("_last", ignorenulls=True).over(before)).drop("_last")
     joined = bucketed.join(summary, [*keys, "_ob"], "inner")
-    return joined.withColumn(
-        "_prev", F.when(F.col("_first_in"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
-    ).drop("_ob", "_prev_in", "_first_in", "_prev_bucket_last")
+    return joined.withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_last"))).drop(
+        "_ob", "_prev_in", "_prev_bucket_last"
+    )
 
 
 def timestamp_order_issues(raw: DataFrame, lower_bound: datetime, bucket_size: int = 1_000_000) -> DataFrame:
@@ -93,13 +94,15 @@ def timestamp_order_issues(raw: DataFrame, lower_bound: datetime, bucket_size: i
     The order check compares each readable line with the nearest earlier
     readable line of the same client in the same delivered file (by row_id),
     using the two-level ``previous_in_order`` so that a heavy client's lines in
-    one delivery are split into row_id buckets of ``bucket_size``.
+    one delivery are split into row_id buckets of ``bucket_size``. Unreadable
+    lines stay in the windows (they are skipped by ``ignorenulls``) and are
+    never flagged, so the time text is parsed once per line.
     """
     lb = lower_bound if lower_bound.tzinfo else lower_bound.replace(tzinfo=timezone.utc)
     ev = raw.select(
         "row_id", "client_id", "source_file", "received_at",
         parse_iso_instant(F.col("timestamp")).alias("event_ts"),
-    ).filter(F.col("event_ts").isNotNull())
+    )
     out_of_range = (F.col("event_ts") < F.lit(lb).cast("timestamp")) | (F.col("event_ts") > F.col("received_at"))
     keyed = previous_in_order(
         ev.filter(F.col("client_id").isNotNull()), ("client_id", "source_file"), "row_id", "event_ts", bucket_size
