@@ -7,7 +7,7 @@ import math
 import pytest
 
 from clickflow.plans import model
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _raw_rows(spark, folder):

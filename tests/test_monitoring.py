@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from clickflow.plans import model, monitoring
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 COLS = ("client_id", "page_url", "referrer", "timestamp", "event_name", "event_data", "user_agent")
 

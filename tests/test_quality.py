@@ -11,7 +11,7 @@ from datetime import timedelta
 import pytest
 
 from clickflow.plans import quality
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from clickflow.plans import model, revenue
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 AS_OF = datetime(2025, 12, 1)
 
