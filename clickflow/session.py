@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -30,10 +30,7 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     or the folder given to ``setCheckpointDir``), so that every executor and a
     restarted driver see the same files.
     """
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return f"{base}/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
 def folder_tag(path: str) -> str:
@@ -44,18 +41,17 @@ def folder_tag(path: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local one is created only when none is set.
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    The fallback is for local sessions and tests; on a cluster the folder
-    comes from ``spark.checkpoint.dir`` and must be shared storage.
+    A local session without one gets a folder of its own. On a cluster the
+    executors could not share such a folder, so there the setting is required.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="clickflow-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="clickflow-ckpt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
+    return context.getCheckpointDir()
