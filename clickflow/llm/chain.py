@@ -12,7 +12,7 @@ import numpy as np
 LABELS = ("O", "B-email", "B-ip", "B-card", "I-card", "B-phone", "I-phone")
 STEPS = 120
 
-# Labelled lines: personal data stands in {kind:...}. All of it is invented.
+# Labelled lines: personal data stands in {kind:...}. All of it is invented or reserved for tests.
 LABELLED = """
 call me on {phone:020 7946 0958} after six
 phone {phone:(017) 555-0142} or write to {email:ann.lee@mail.example.com}
@@ -33,6 +33,8 @@ login from {ip:198.51.100.4} at night
 card {card:4000 0000 0000 0002} was charged
 paid with {card:4000000000000002} in may
 visa {card:5105-1051-0510-5100} expired
+the card {card:4000 0025 0000 3155} was used
+declined for {card:5200 8282 8282 8210} again
 number {card:3782 822463 10005} on file
 version 4.0 of the licence
 licensed under version 2.0 of it
