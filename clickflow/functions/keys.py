@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 NULL_BUCKET = -(1 << 62)
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or back-ticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def null_safe_key(c: Column) -> Column:
     """An injective, never-NULL text key for a nullable text column.
 

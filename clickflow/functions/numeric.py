@@ -10,7 +10,7 @@ from clickflow.functions.timestamps import strip_ws
 # Plain numeric text: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent. Rejects '', 'NaN',
 # 'Infinity', 'inf', '1,299.00' and other text Spark's cast would accept.
-NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def is_numeric_text(text: Column, trim: bool = False) -> Column:

@@ -68,10 +68,11 @@ def parse_iso_instant(text: Column) -> Column:
 def parse_iso_wall_clock(text: Column) -> Column:
     """ISO time text -> zone-less wall clock (``timestamp_ntz``).
 
-    Any Z or offset is dropped, not applied; NULL when unreadable.
+    Any Z or offset is dropped, not applied; NULL when the text as a whole,
+    offset included, is not readable as an instant.
     """
-    matches, local, _zone = _iso_parts(text)
-    return F.when(matches, local.try_cast("timestamp_ntz"))
+    _, local, _ = _iso_parts(text)
+    return F.when(parse_iso_instant(text).isNotNull(), local.try_cast("timestamp_ntz"))
 
 
 def parse_us_instant(text: Column) -> Column:

@@ -238,6 +238,13 @@ def latest_runs(metrics_history: DataFrame, n: int = 50) -> DataFrame:
     return metrics_history.orderBy(F.col("run_time").desc(), F.col("run_id").desc()).limit(n)
 
 
+def latest_alerts(alert_history: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` latest alerts by run_time (a top-k); ties by larger run_id, then by their texts."""
+    return alert_history.orderBy(
+        F.col("run_time").desc(), F.col("run_id").desc(), "severity", "alert_name", F.col("detail").asc_nulls_last()
+    ).limit(n)
+
+
 def volume_vs_history(metrics_history: DataFrame, runs: int = 7, sigmas: float = 3.0) -> DataFrame:
     """Each run's event volume against the mean and sample std of the ``runs`` runs before it.
 

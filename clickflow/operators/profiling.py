@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.keys import null_safe_key
 from clickflow.functions.timestamps import parse_iso_instant, zone_form
 from clickflow.sources.tables import RAW_EVENT_COLUMNS
 
@@ -154,7 +155,7 @@ def daily_active_clients(enriched: DataFrame, first_day: date, end_day: date, lg
         .groupBy(F.to_date("event_ts").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_config_k)).alias("approx_clients"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(null_safe_key(F.col("client_id")), lg_config_k)).alias("approx_clients"),
         )
     )
     return calendar.join(daily, "event_date", "left").select(

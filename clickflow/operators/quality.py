@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.keys import null_safe_key
+from clickflow.functions.keys import quoted, null_safe_key
 from clickflow.functions.numeric import is_numeric_text, numeric_text_to
 from clickflow.functions.payload import is_valid_json
 from clickflow.functions.timestamps import parse_export_instant
@@ -298,13 +298,16 @@ def flag_issues(
 
     bad_timestamp, duplicate_transaction and malformed_json are booleans;
     revenue_issue is the issue kind or NULL. The duplicate flag comes from a
-    left join with the set of repeated ids.
+    left join with the set of repeated ids; rows without an id, most of an
+    export, cannot repeat one and stay out of it.
     """
     if tx_col in df.columns:
         dup_ids = duplicate_transaction_ids(df, tx_col).select(
             F.col(tx_col).alias("_dup_id"), F.lit(True).alias("_dup")
         )
-        joined = df.join(dup_ids, df[tx_col] == dup_ids["_dup_id"], "left")
+        with_id = df.where(df[tx_col].isNotNull())
+        without_id = df.where(df[tx_col].isNull()).select("*", F.lit(None).cast("boolean").alias("_dup"))
+        joined = with_id.join(dup_ids, df[tx_col] == dup_ids["_dup_id"], "left").drop("_dup_id").unionByName(without_id)
         dup_flag = F.coalesce(F.col("_dup"), F.lit(False))
     else:
         joined = df
@@ -312,7 +315,7 @@ def flag_issues(
     value = _col_or_null(df, value_col)
     revenue_issue = revenue_issue_kind(value) if value_col in df.columns else F.lit(None).cast("string")
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[quoted(c) for c in df.columns],
         parse_export_instant(_col_or_null(df, time_col)).alias("parsed_ts"),
         bad_timestamp_flag(df, time_col).alias("bad_timestamp"),
         dup_flag.alias("duplicate_transaction"),

@@ -279,7 +279,7 @@ def hourly_revenue_alerts(
             F.count("revenue").alias("transactions_with_revenue"),
         )
     )
-    joined = F.broadcast(calendar).join(hourly, "hour_start", "left")
+    joined = calendar.join(hourly, "hour_start", "left")
     total = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")
     with_rev = F.coalesce(F.col("transactions_with_revenue"), F.lit(0)).cast("long")
     base = joined.select(

@@ -109,10 +109,9 @@ def daily_load_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a new run (the whole clickstream as its delivery) and return the metrics history.
 
-    The run is appended twice to show that a retry leaves one copy.
+    A retry replaces the run's own rows.
     """
     daily_load_and_monitor(spark, data_dir)
-    daily_load_and_monitor(spark, data_dir)
     base = shared_work_dir(spark, f"monitoring/{folder_tag(data_dir)}")
     return history.read_metrics(spark, f"{base}/metrics_history")
 
@@ -123,6 +122,12 @@ def recent_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.recent_critical_alerts(read_alerts_history(spark, data_dir), ALERT_CHECK_AS_OF)
 
 
+def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest 50 alerts of any severity, newest first."""
+    prepare_session(spark)
+    return mon.latest_alerts(read_alerts_history(spark, data_dir))
+
+
 def monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 50 monitoring runs."""
     prepare_session(spark)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.functions.keys import quoted
+
 # Text a spreadsheet-style reader treats as a missing value; each of these
 # exact field values becomes NULL when an export is read.
 MISSING_VALUE_TOKENS = (
@@ -42,7 +44,7 @@ def read_events_csv(
     )
     tokens = list(null_tokens)
     return df.select(
-        *[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in df.columns]
+        *[F.when(~quoted(c).isin(*tokens), quoted(c)).alias(c) for c in df.columns]
     )
 
 

@@ -66,7 +66,11 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Store alert rows (with run_id), replacing the alerts of the same runs."""
+    """Store alert rows (with run_id), replacing the alerts of the same runs.
+
+    A row without a severity records that a run was checked, so that a run
+    without alerts replaces those of an earlier attempt too.
+    """
     _write_runs(alerts, path, ALERTS_SCHEMA)
 
 
@@ -75,7 +79,7 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ALERTS_SCHEMA).parquet(path).select(*ALERTS_ORDER)
+    return spark.read.schema(ALERTS_SCHEMA).parquet(path).where("severity IS NOT NULL").select(*ALERTS_ORDER)
 
 
 def _stored_run_ids(spark: SparkSession, path: str) -> DataFrame | None:
@@ -107,9 +111,8 @@ def append_run(run_id: int, metrics_row: DataFrame, alerts: DataFrame, metrics_p
     """Record one run: its metrics row and its alerts under ``run_id``.
 
     The alerts are written first; a failure between the two writes is
-    repaired by rerunning the same run, which replaces both partitions. A run
-    is a pure function of its delivery, so a rerun produces the same alerts
-    (a run without alerts writes no alert partition).
+    repaired by rerunning the same run, which replaces both partitions.
     """
-    write_alerts(alerts.select(F.lit(run_id).cast("long").alias("run_id"), "*"), alerts_path)
+    checked = metrics_row.select("run_time").unionByName(alerts, allowMissingColumns=True)
+    write_alerts(checked.select(F.lit(run_id).cast("long").alias("run_id"), "*"), alerts_path)
     write_metrics(metrics_row.select(F.lit(run_id).cast("long").alias("run_id"), "*"), metrics_path)

@@ -37,32 +37,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all cores.
-
-    Text parsing is CPU-bound, and a small table stored as one Parquet row
-    group is read by a single task. Such a scan is redistributed round-robin;
-    a large input already has a split per file block and is returned as it is,
-    so this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered tracking lines: row_id, source_file, received_at and the seven text columns."""
-    return spread_over_cores(
-        read_table(spark, data_dir, "clickstream_raw").select(
-            "row_id", "source_file", "received_at", *RAW_EVENT_COLUMNS
-        )
+    return read_table(spark, data_dir, "clickstream_raw").select(
+        "row_id", "source_file", "received_at", *RAW_EVENT_COLUMNS
     )
 
 
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat event export."""
-    return spread_over_cores(read_table(spark, data_dir, "event_log").select(*EXPORT_COLUMNS))
+    """The flat event export with the columns that it was delivered with, which the checks judge."""
+    return read_table(spark, data_dir, "event_log")
 
 
 def read_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Incremental load monitoring: every delivery is one monitoring run.
 
-Each micro-batch (one delivered file) replaces the staging table, measures
-the delivery's health per file, and writes its metrics row and alerts into
-history tables partitioned by ``source_file``. Writing a delivery's
-partitions replaces them, so a replayed delivery or a rerun batch leaves one
-copy of its rows.
+A delivery may land as several data files, and these may fall into several
+micro-batches. Each batch therefore stores its staged rows by ``source_file``
+and batch, and measures every delivery that it touches over all rows stored
+for it so far. Metrics and alerts go to tables partitioned by ``source_file``;
+writing a delivery's partitions replaces them, and a rerun batch replaces its
+own staged rows, so every row counts once.
 """
 
 from __future__ import annotations
@@ -52,12 +53,21 @@ def incremental_monitoring(
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         prepare_session(s)
-        mon.staging_rows(df, keep=("source_file", "received_at")).write.mode("overwrite").parquet(staging_path)
-        staged = s.read.parquet(staging_path)
-        metrics = delivery_metrics(staged)
+        rows = mon.staging_rows(df, keep=("source_file", "received_at")).withColumn("batch", F.lit(batch_id))
+        (
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch", "source_file").parquet(staging_path)
+        )
+        # At most as many names as a batch takes files.
+        staged = s.read.schema(rows.schema).parquet(staging_path)
+        touched = [r.source_file for r in staged.where(F.col("batch") == batch_id).select("source_file").distinct().collect()]
+        metrics = delivery_metrics(staged.where(F.col("source_file").isin(touched)))
         metrics.write.mode("overwrite").parquet(f"{state_dir}/batch_measures")
         metrics = s.read.parquet(f"{state_dir}/batch_measures")
         alerts = mon.alerts(metrics, keep=("source_file", "received_at")).withColumnRenamed("received_at", "run_time")
+        # A row without a severity for each delivery, so that one without alerts replaces earlier ones.
+        checked = metrics.select("source_file", F.col("received_at").alias("run_time"))
+        alerts = checked.unionByName(alerts, allowMissingColumns=True)
         write_partitions(alerts, alerts_path, "source_file")
         write_partitions(metrics.drop("received_at"), metrics_path, "source_file")
 
@@ -71,6 +81,6 @@ def read_delivery_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_delivery_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/delivery_alerts").select(
+    return spark.read.parquet(f"{state_dir}/delivery_alerts").where("severity IS NOT NULL").select(
         "source_file", "run_time", "severity", "alert_name", "detail"
     )
