@@ -23,6 +23,15 @@ def null_safe_key(c: Column) -> Column:
     return F.coalesce(F.concat(F.lit("v"), c), F.lit("n"))
 
 
+def row_digest(*names: str) -> Column:
+    """A SHA-256 digest of text columns: equal exactly when all of them are, NULL equal to NULL.
+
+    Each text is led by its length, so that no two rows run together to the same text.
+    """
+    parts = [F.coalesce(F.concat(F.length(n), F.lit(":"), F.col(n)), F.lit("n")) for n in names]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     """Bucket number of an instant (whole buckets since the epoch); NULL_BUCKET for NULL."""
     return F.coalesce(

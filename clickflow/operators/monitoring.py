@@ -50,17 +50,18 @@ def staging_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     value, amount and only then tests it as numeric text, so a text value
     hides a later number. Both come from strictly valid JSON objects only.
     ``_rev_or_total`` (kept for coverage) says whether key revenue or key
-    total holds numeric text.
+    total holds numeric text. Lines read from a file have no ``row_id``.
     """
+    keep = (*(c for c in raw.columns if c == "row_id"), *keep)
     parsed = raw.select(
-        "row_id", *keep, "client_id", "page_url", "referrer",
+        *keep, "client_id", "page_url", "referrer",
         F.col("timestamp").alias("timestamp_str"), "event_name", "event_data", "user_agent",
         payload.json_object(F.col("event_data")).alias("_obj"),
     )
     ids = [payload.scalar_text(F.col("_obj"), k) for k in ORDER_ID_KEYS]
     revs = [payload.scalar_text(F.col("_obj"), k) for k in REVENUE_KEYS]
     return parsed.select(
-        "row_id", *keep, "client_id", "page_url", "referrer", "timestamp_str", "event_name",
+        *keep, "client_id", "page_url", "referrer", "timestamp_str", "event_name",
         "event_data", "user_agent",
         parse_iso_wall_clock(F.col("timestamp_str")).alias("timestamp_parsed"),
         F.coalesce(*[F.nullif(i, F.lit("")) for i in ids]).alias("transaction_id"),

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.keys import null_safe_key
+from clickflow.functions.keys import null_safe_key, row_digest
 from clickflow.functions.timestamps import parse_iso_instant, zone_form
 from clickflow.sources.tables import RAW_EVENT_COLUMNS
 
@@ -15,12 +15,13 @@ from clickflow.sources.tables import RAW_EVENT_COLUMNS
 def delivery_profile(raw: DataFrame) -> DataFrame:
     """Per delivered file: lines, re-sent lines, late events, events after arrival, unreadable times.
 
-    Re-sent lines are counted by grouping on (file, seven columns) first, so
-    the distinct count is a partial aggregate rather than a per-file set.
+    Re-sent lines are counted by grouping on the file and a digest of the seven
+    columns first, so the distinct count is a partial aggregate rather than a
+    per-file set, and no raw text is shuffled.
     """
     ts = parse_iso_instant(F.col("timestamp"))
     file_date = F.to_date(F.regexp_extract("source_file", r"(\d{8})", 1), "yyyyMMdd")
-    per_line = raw.groupBy("source_file", *RAW_EVENT_COLUMNS).agg(
+    per_line = raw.groupBy("source_file", row_digest(*RAW_EVENT_COLUMNS).alias("_line")).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.first("received_at").alias("received_at"),
         F.count_if(F.to_date(ts) < file_date).alias("_late"),

@@ -23,7 +23,7 @@ client (a crawler can hold a third of all rows) in one task. Instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.keys import NULL_BUCKET, null_safe_key, time_bucket
@@ -32,6 +32,14 @@ from clickflow.operators.transactions import name_contains_any
 
 DAY_SECONDS = 86_400
 
+# What a session's summary needs of each event.
+SESSION_INPUT = ("row_id", "client_id", "event_ts", "page_key", "channel", "device_category")
+
+
+def page_key() -> Column:
+    """A 64-bit hash that stands for the page URL, so that long URLs are never shuffled; NULL for NULL."""
+    return F.when(F.col("page_url").isNotNull(), F.xxhash64("page_url"))
+
 
 def number_sessions(
     rows: DataFrame,
@@ -179,22 +187,25 @@ def sessions(
 ) -> DataFrame:
     """One row per (client_id, session_seq) with start, end, counts, channel, device, duration.
 
-    unique_pages is the exact number of distinct non-NULL page URLs. Spark
-    plans the distinct count as a two-level aggregate (first per session and
-    page, then per session), so a long crawler session is spread over its
-    pages instead of landing in one task.
+    unique_pages is the number of distinct non-NULL page URLs, told apart by
+    their 64-bit hash (column ``page_key``, made from ``page_url`` if the input
+    lacks it). Spark plans the distinct count as a two-level aggregate (first
+    per session and page, then per session), so a long crawler session is
+    spread over its pages instead of landing in one task.
     """
+    if "page_key" not in enriched.columns:
+        enriched = enriched.withColumn("page_key", page_key())
     assigned = session_assign(
         enriched,
         gap_minutes=gap_minutes,
         bucket_seconds=bucket_seconds,
-        keep=("event_ts", "page_url", "channel", "device_category"),
+        keep=("event_ts", "page_key", "channel", "device_category"),
     )
     per_session = assigned.groupBy("client_id", "session_seq").agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count(F.lit(1)).alias("events_count"),
-        F.count_distinct("page_url").alias("unique_pages"),
+        F.count_distinct("page_key").alias("unique_pages"),
         F.max("channel").alias("channel"),
         F.max("device_category").alias("device"),
     )

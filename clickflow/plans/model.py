@@ -14,6 +14,7 @@ from clickflow.plans.common import (
     SPAN_FIRST_DAY,
     all_transactions,
     enriched_events,
+    session_input,
 )
 from clickflow.session import ensure_checkpoint_dir, folder_tag, prepare_session, shared_work_dir
 from clickflow.sources.tables import RAW_EVENT_COLUMNS, read_clickstream
@@ -54,32 +55,20 @@ def events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_events(spark, data_dir)
 
 
-def _session_input(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    """The enriched columns a session job needs, parsed once and checkpointed.
-
-    Session numbering reads its input in several branches (timed minutes,
-    untimed rows, the joins back); reading a stored slim table avoids parsing
-    the raw text once per branch.
-    """
-    ensure_checkpoint_dir(spark)
-    return enriched_events(spark, data_dir).select(*columns).checkpoint(eager=True)
-
-
 def session_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw line's session number within its client."""
-    return session_ops.session_assign(_session_input(spark, data_dir, ("row_id", "client_id", "event_ts")))
+    return session_ops.session_assign(session_input(spark, data_dir, ("row_id", "client_id", "event_ts")))
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per session."""
-    cols = ("row_id", "client_id", "event_ts", "page_url", "channel", "device_category")
-    return session_ops.sessions(_session_input(spark, data_dir, cols))
+    return session_ops.sessions(session_input(spark, data_dir, session_ops.SESSION_INPUT))
 
 
 def channel_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, cart sessions and purchase sessions per channel and day, with conversion rates."""
     cols = ("row_id", "client_id", "event_ts", "event_name", "channel")
-    return session_ops.channel_conversion_funnel(_session_input(spark, data_dir, cols))
+    return session_ops.channel_conversion_funnel(session_input(spark, data_dir, cols))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import monitoring as mon
 from clickflow.operators import sessions as session_ops
-from clickflow.operators.enrich import events_enriched
-from clickflow.plans.common import ALERT_CHECK_AS_OF, MONITOR_RUN_TIME
+from clickflow.plans.common import ALERT_CHECK_AS_OF, MONITOR_RUN_TIME, session_input
 from clickflow.session import folder_tag, prepare_session, shared_work_dir
 from clickflow.sources import history
+from clickflow.sources.raw_csv import read_raw_csv
 from clickflow.sources.tables import read_alerts_history, read_clickstream, read_metrics_history
 
 
@@ -33,6 +33,13 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*mon.STAGING_COLUMNS)
 
 
+def load_csv_delivery(spark: SparkSession, delivery: str, staging_path: str) -> DataFrame:
+    """Overwrite the staging table with a delivered raw CSV file or folder of files; return it."""
+    prepare_session(spark)
+    stored = load_staging_table(spark, read_raw_csv(spark, delivery), staging_path)
+    return stored.select(*(c for c in mon.STAGING_COLUMNS if c != "row_id"))
+
+
 def monitor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and missing, blank or unreadable times of the load."""
     return mon.health_measures(_staging(spark, data_dir)).select("total_events", "bad_timestamps", "bad_ts_pct")
@@ -65,10 +72,8 @@ def monitor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events counted in sessions against the raw event count."""
-    prepare_session(spark)
-    raw = read_clickstream(spark, data_dir)
-    sess = session_ops.sessions(events_enriched(raw))
-    return mon.session_reconciliation(raw, sess)
+    events = session_input(spark, data_dir, session_ops.SESSION_INPUT)
+    return mon.session_reconciliation(events, session_ops.sessions(events))
 
 
 def _next_run_id(spark: SparkSession, metrics: DataFrame) -> int:

@@ -162,12 +162,10 @@ def validate_export(
 
 
 def event_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the flat export: verdict row plus summary and issue files.
+    """Validate the stored export table: verdict row plus summary and issue files.
 
-    The export is read as text through the CSV path (header, every column as
-    text) when it is given as CSV; here the stored export table is used and
-    its columns are already text. Report files go to
-    ``<checkpoint dir>/event_file_validation/``.
+    Report files go to ``<checkpoint dir>/event_file_validation/``. To validate
+    a delivered file, pass what ``sources.exports`` reads to ``validate_export``.
     """
     log = _log(spark, data_dir)
     text = log.select(*[F.col(c).cast("string").alias(c) if c != "row_id" else F.col(c) for c in log.columns])

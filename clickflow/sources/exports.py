@@ -17,6 +17,10 @@ MISSING_VALUE_TOKENS = (
     "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# What the CSV reader returns for a field without any text, before that becomes
+# NULL. A line break cannot stand in a one-line field, so no value is taken for it.
+ABSENT = "\n"
+
 
 def read_events_csv(
     spark: SparkSession,
@@ -29,13 +33,16 @@ def read_events_csv(
     Column names and order come from the header. A doubled quote inside a
     quoted field is a literal quote, so JSON text with commas stays whole.
     Values equal to one of ``null_tokens`` become NULL; everything else, blanks
-    included, is kept byte for byte. ``multi_line`` (off by default) allows line
-    breaks inside quoted fields but stops large files from being split.
+    included, is kept byte for byte. Without null tokens only a field without
+    quotes and text is NULL. ``multi_line`` (off by default) allows line breaks
+    inside quoted fields but stops large files from being split; a field that is
+    a single line break is then NULL too.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("nullValue", ABSENT)
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
