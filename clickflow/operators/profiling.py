@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.keys import null_safe_key, row_digest
+from clickflow.functions.payload import json_object
 from clickflow.functions.timestamps import parse_iso_instant, zone_form
 from clickflow.sources.tables import RAW_EVENT_COLUMNS
 
@@ -164,3 +165,24 @@ def daily_active_clients(enriched: DataFrame, first_day: date, end_day: date, lg
         F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
         F.coalesce(F.col("approx_clients"), F.lit(0)).cast("long").alias("approx_clients"),
     )
+
+
+def payload_key_profile(raw: DataFrame) -> DataFrame:
+    """Which JSON keys, with values of which type, each event name's payload carries, and since when.
+
+    Payloads without keys count under a NULL key as ``missing`` (no text),
+    ``empty`` (an object without keys) or ``invalid`` (anything else).
+    """
+    parsed = raw.select("event_name", "received_at", "event_data", json_object(F.col("event_data")).alias("obj"))
+    keys = parsed.lateralJoin(raw.sparkSession.tvf.variant_explode_outer(F.col("obj").outer()))
+    kind = F.schema_of_variant("value")
+    value_type = (
+        F.when(F.col("event_data").isNull(), "missing").when(F.col("obj").isNull(), "invalid")
+        .when(F.col("key").isNull(), "empty").when(kind == "VOID", "null")
+        .when(kind.rlike("^(STRING|BOOLEAN|OBJECT|ARRAY)"), F.lower(F.regexp_extract(kind, "^[A-Z]+", 0)))
+        .otherwise("number")
+    )
+    return keys.groupBy("event_name", F.col("key").alias("payload_key"), value_type.alias("value_type")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
+    )

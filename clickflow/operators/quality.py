@@ -205,6 +205,38 @@ def volume_by_period(df: DataFrame, time_col: str = "event_timestamp") -> DataFr
     )
 
 
+def volume_check_periods(df: DataFrame, time_col: str = "event_timestamp", sigmas: float = 3.0) -> DataFrame:
+    """Events per hour, week and month without gaps, each against the mean of its kind of period.
+
+    Times are counted per hour once; weeks (from Monday) and months add those
+    up, so everything after the first aggregate is as small as the time span.
+    """
+    hours = df.select(F.date_trunc("hour", parse_export_instant(_col_or_null(df, time_col))).alias("hour")).groupBy(
+        "hour"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    starts = [F.struct(F.lit(p).alias("period"), F.date_trunc(p, "hour").alias("period_start")) for p in ("hour", "week", "month")]
+    counts = (
+        hours.where("hour IS NOT NULL").select(F.explode(F.array(*starts)).alias("p"), "n")
+        .groupBy("p.period", "p.period_start").agg(F.sum("n").alias("events"))
+    )
+    step = F.make_interval(
+        months=(F.col("period") == "month").cast("int"), weeks=(F.col("period") == "week").cast("int"),
+        hours=(F.col("period") == "hour").cast("int"),
+    )
+    calendar = counts.groupBy("period").agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).select(
+        "period", F.explode(F.sequence("lo", "hi", step)).alias("period_start")
+    )
+    same = Window.partitionBy("period")
+    judged = calendar.join(counts, ["period", "period_start"], "left").select(
+        "period", "period_start", F.coalesce("events", F.lit(0)).alias("events")
+    ).withColumns({"mean": F.avg("events").over(same), "std": F.stddev_samp("events").over(same)})
+    off = F.col("events") - F.col("mean")
+    return judged.select(
+        "*", F.when(F.col("std") > 0, off / F.col("std")).alias("z_score"),
+        F.coalesce((F.col("std") > 0) & (F.abs(off) > sigmas * F.col("std")), F.lit(False)).alias("is_anomaly"),
+    )
+
+
 def volume_anomalies(volume: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Days whose count lies more than ``sigmas`` sample standard deviations from the mean day."""
     stats = volume.agg(F.avg("events").alias("mean"), F.stddev_samp("events").alias("std"))

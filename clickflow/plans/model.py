@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import attribution as attribution_ops
-from clickflow.operators import enrich, profiling, revenue, sessions as session_ops
+from clickflow.operators import enrich, orders, profiling, revenue, sessions as session_ops
 from clickflow.operators.transactions import transactions as transactions_op
 from clickflow.plans.common import (
     PLAUSIBLE_FROM,
@@ -122,6 +122,32 @@ def revenue_by_attributed_channel(spark: SparkSession, data_dir: str) -> DataFra
     return revenue.revenue_by_attributed_channel(attribution(spark, data_dir))
 
 
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and revenue shared out evenly among the channels of the visits before them."""
+    events = session_input(spark, data_dir, ATTRIBUTION_INPUT)
+    return orders.linear_attribution(transactions_op(events), events)
+
+
+def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's transaction revenue by currency code."""
+    return orders.revenue_by_currency(_raw(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's transactions against their purchase lines, re-sent ones told apart."""
+    return orders.revenue_reconciliation(_raw(spark, data_dir))
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that met, carted and bought each product, and the order revenue."""
+    return orders.product_funnel(enriched_events(spark, data_dir))
+
+
+def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON keys and value types of each event name's payload, and since when they come."""
+    return profiling.payload_key_profile(_raw(spark, data_dir))
+
+
 def daily_active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and approximate distinct clients per day of the tracked period."""
     return profiling.daily_active_clients(enriched_events(spark, data_dir), SPAN_FIRST_DAY, SPAN_END_DAY)

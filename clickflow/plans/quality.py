@@ -66,6 +66,11 @@ def dq_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.volume_anomalies(q.volume_by_period(_log(spark, data_dir)))
 
 
+def volume_check_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour, week and month, with periods far from the mean marked."""
+    return q.volume_check_periods(_log(spark, data_dir))
+
+
 def dq_daily_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per day over a gap-free calendar."""
     return q.daily_cardinality(_log(spark, data_dir))
