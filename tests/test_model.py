@@ -60,19 +60,21 @@ def test_session_assign_matches(spark, folder, expected):
     assert got == want
 
 
-def test_sessions_sum_to_rows_and_match_seq_count(spark, folder, expected):
-    s = model.sessions(spark, folder)
-    rows = s.collect()
-    assert sum(r.events_count for r in rows) == len(expected["enriched"])
-    want = ref.session_seq(expected["enriched"])
-    by_client = {}
+def test_sessions_match(spark, folder, expected):
+    seq, members = ref.session_seq(expected["enriched"]), {}
     for e in expected["enriched"]:
-        by_client.setdefault(e["client_id"], set()).add(want[e["row_id"]])
-    assert len(rows) == sum(len(v) for v in by_client.values())
-    for r in rows:
-        assert r.session_id == f"{r.client_id or ''}_{r.session_seq}"
-        if r.session_start is None:
-            assert r.session_duration_seconds is None
+        members.setdefault((e["client_id"], seq[e["row_id"]]), []).append(e)
+    want = set()
+    for (client, n), events in members.items():
+        times = [e["event_ts"] for e in events if e["event_ts"]]
+        start, end = (min(times), max(times)) if times else (None, None)
+        seconds = int((end.replace(microsecond=0) - start.replace(microsecond=0)).total_seconds()) if times else None
+        pages = {e["page_url"] for e in events} - {None}
+        want.add((f"{client or ''}_{n}", client, n, start, end, len(events), len(pages),
+                  max(e["channel"] for e in events), max(e["device_category"] for e in events), seconds))
+    rows = model.sessions(spark, folder).collect()
+    assert len(rows) == len(want)
+    assert set(map(tuple, rows)) == want
 
 
 def test_attribution_matches(spark, folder, expected):
