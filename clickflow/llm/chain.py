@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -11,6 +11,7 @@ import numpy as np
 
 LABELS = ("O", "B-email", "B-ip", "B-card", "I-card", "B-phone", "I-phone")
 STEPS = 120
+BATCH_WORDS = 1 << 16  # words, padding included, that are decoded at once
 
 # Labelled lines: personal data stands in {kind:...}. All of it is invented or reserved for tests.
 LABELLED = """
@@ -81,12 +82,10 @@ class Chain:
                 out[s, w] = self.weights[known].sum(axis=0)
         return out
 
-    def decode(self, sentences: Sequence[list[list[str]]], batch: int = 512) -> list[list[str]]:
+    def decode(self, sentences: Sequence[list[list[str]]], words: int = BATCH_WORDS) -> list[list[str]]:
         """The best labels of each sentence, by Viterbi over batches of like length."""
         labels: list[list[str]] = [[] for _ in sentences]
-        order = sorted((i for i, s in enumerate(sentences) if s), key=lambda i: len(sentences[i]))
-        for start in range(0, len(order), batch):
-            part = order[start : start + batch]
+        for part in _batches(list(map(len, sentences)), words):
             scores = self.scores([sentences[i] for i in part])
             best, came = scores[:, 0], []
             tops = [best]
@@ -104,6 +103,18 @@ class Chain:
         return labels
 
 
+def _batches(lengths: list[int], words: int) -> Iterator[list[int]]:
+    """Places of the sentences, like lengths together; only a sentence alone may exceed ``words``."""
+    part: list[int] = []
+    for i in sorted((i for i, n in enumerate(lengths) if n), key=lengths.__getitem__):
+        if part and (len(part) + 1) * lengths[i] > words:
+            yield part
+            part = []
+        part.append(i)
+    if part:
+        yield part
+
+
 def shapes(words: list[str]) -> list[list[str]]:
     """Features of each word: its shape in full and in short, and its neighbours'."""
     full = [re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]+", "a", w[:64])) for w in words]

@@ -66,12 +66,13 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _searcher(items: list[tuple], edit_rate: float):
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = piece_index([t for _, t in items], edit_rate)
+        wanted = [t for _, t in items]
+        pieces = piece_index(wanted, edit_rate)
         for frame in frames:
             rows = [
                 (doc_id, items[i][0], edits, passage)
                 for doc_id, text in zip(frame["doc_id"], frame["text"])
-                for i, edits, passage in leaks_in(normalise(text), [t for _, t in items], pieces, edit_rate)
+                for i, edits, passage in leaks_in(normalise(text), wanted, pieces, edit_rate)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "passage"])
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import lookup, store
+from clickflow.llm.tables import free_name, lookup, store
 
 # Documents that one task balances against each other, on average.
 GROUP_ROWS = 4096
@@ -73,9 +73,19 @@ def mix_plan(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epoch
 
 
 def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents in the mix, each once, with ``repeats`` telling how often to read it."""
-    taken = plan.where("repeats > 0").select("doc_id", "size", "target", "repeats")
-    return docs.join(taken.dropDuplicates(["doc_id"]), "doc_id")
+    """The documents in the mix, each once, with ``repeats`` telling how often to read it.
+
+    ``size`` and ``target`` are added too; an added column whose name the
+    documents have already gets ``_`` behind it. Rows that share an id, a NULL
+    one included, are read equally often.
+    """
+    added = {free_name(docs, name): F.max(name) for name in ("size", "target", "repeats")}
+    drawn_id = free_name(docs, "drawn_id")
+    taken = (
+        plan.where("repeats > 0").groupBy(F.col("doc_id").alias(drawn_id))
+        .agg(*[value.alias(name) for name, value in added.items()])
+    )
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken[drawn_id])).drop(drawn_id)
 
 
 def _key(source: str):
@@ -95,7 +105,7 @@ def _repeats(docs: pd.DataFrame) -> pd.DataFrame:
     owed, repeats = 0.0, []
     for size, draw in zip(docs["size"].tolist(), docs["draw"].tolist()):
         owed += part * size
-        more = owed > size * ((draw % 2**32) / 2**32)
+        more = size > 0 and owed > size * ((draw % 2**32) / 2**32)
         owed -= size * more
         repeats.append(whole + more)
     return docs.assign(repeats=repeats)[["doc_id", "source", "size", "source_size", "target", "repeats"]]

@@ -86,15 +86,20 @@ def is_ip(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
 
+def digits_of(text: str) -> list[int]:
+    """The digits 0 to 9 in a text; other characters that Unicode calls digits, like superscripts, don't count."""
+    return [int(c) for c in text if "0" <= c <= "9"]
+
+
 def is_card(text: str) -> bool:
     """14 to 19 digits whose last one is right by the Luhn rule."""
-    digits = [int(c) for c in text if c.isdigit()]
+    digits = digits_of(text)
     doubled = [sum(divmod(2 * d, 10)) for d in digits[-2::-2]]
     return 14 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
 def is_phone(text: str, fewest: int = 10) -> bool:
-    return fewest <= sum(c.isdigit() for c in text) <= 15
+    return fewest <= len(digits_of(text)) <= 15
 
 
 def added_spans(texts: list[str], fixed: list[list[Span]], chain: Chain) -> list[list[Span]]:

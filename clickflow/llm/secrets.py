@@ -32,7 +32,7 @@ ALLOWED = (
     r"^(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$",  # UUID
     r"(?i:example|sample|placeholder|x{6})",
     r"(?i:abcdefgh|01234567|12345678)",
-    r"^/?(?:[a-z]+[/_-])+[a-z0-9]{1,12}$",  # path or name of plain words
+    r"^/?(?:[a-z]+[/_-])++[a-z0-9]{1,12}$",  # path or name of plain words
 )
 
 
@@ -98,13 +98,16 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """
     terms = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 2)])
 
-    def code(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(string, i, F.lit(1)))
+    # One pass cuts the string into characters; taking each by its place would read it from the start every time.
+    codes = F.transform(F.split(string, ""), lambda char: F.instr(F.lit(ALPHABET), char))
 
-    def moves(i: Column) -> Column:
-        enters = F.struct(code(i).alias("code"), F.lit(1).alias("by"))
-        leaves = F.struct(code(i - window).alias("code"), F.lit(-1).alias("by"))
-        return F.when(i > window, F.array(leaves, enters)).otherwise(F.array(enters))
+    def moves(codes: Column) -> Column:
+        def move(code: Column, i: Column) -> Column:
+            enters = F.struct(code.alias("code"), F.lit(1).alias("by"))
+            leaves = F.struct(F.get(codes, i - window).alias("code"), F.lit(-1).alias("by"))
+            return F.when(i >= window, F.array(leaves, enters)).otherwise(F.array(enters))
+
+        return F.flatten(F.transform(codes, move))
 
     def step(seen: Column, move: Column) -> Column:
         n = F.get(seen.counts, move.code)
@@ -120,5 +123,5 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
         F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"),
         F.lit(0).alias("size"), F.lit(0.0).alias("best"),
     )
-    moved = F.flatten(F.transform(F.sequence(F.lit(1), F.length(string)), moves))
+    moved = F.flatten(F.transform(F.array(codes), moves))
     return F.aggregate(moved, begin, step, lambda seen: seen.best)

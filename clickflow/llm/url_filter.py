@@ -92,7 +92,7 @@ def words_of(column: str) -> Column:
 
 def word_counts(html: DataFrame, urls: DataFrame) -> DataFrame:
     """How often each word stands in page titles and URL paths: ``piece`` and ``n``."""
-    title = F.regexp_extract("html", r"(?is)<title[^>]*>(.{0,1000}?)</title>", 1)
+    title = F.regexp_extract("html", r"(?i)<title[^>]*>([^<]*)", 1)
     texts = html.select(F.coalesce(title, F.lit("")).alias("t")).unionByName(urls.select(F.col("path").alias("t")))
     return texts.select(F.explode(words_of("t")).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
 

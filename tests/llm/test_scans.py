@@ -41,6 +41,19 @@ def test_personal_data_in_odd_rows(spark):
     assert pii.find_personal_data(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_only_plain_digits_count_in_numbers():
+    text = "card 4000 0000 0000 000² or 020 7946 09²5 now"
+    assert pii.added_spans([text], [[]], chain.trained()) == [[(28, 3, "phone", 41)]]
+    assert pii.is_card("4000 0000 0000 0002") and not pii.is_phone("²" * 12)
+
+
+def test_labels_do_not_depend_on_the_batch():
+    words = [["ring", "0171", "555", "0199", "now"], ["12"] * 3000, [], ["mail", "bo@x.example.com"]]
+    sentences = [chain.shapes(w) for w in words]
+    model = chain.trained()
+    assert model.decode(sentences, 50) == model.decode(sentences) == [model.decode([s])[0] for s in sentences]
+
+
 HELD_OUT = """
 please ring {phone:0161 555 0177} about the flat
 her number was {phone:(044) 555-0166} last year
@@ -89,6 +102,15 @@ def test_random_strings_are_found_unless_allowed(spark):
     assert found == {1: [("entropy", 4, 27)], 2: [], 3: [], 4: []}
 
 
+def test_very_long_strings(spark):
+    rng = random.Random(12)
+    noise = "".join(rng.choices(secrets.ALPHABET, k=300_000))
+    path = "ab-" * 100_000 + "9"
+    docs = spark.createDataFrame([(1, noise, None, None), (2, path, None, None)], DOCS)
+    found = {r.doc_id: [(s.start, s.end) for s in r.random] for r in secrets.scan(docs).collect()}
+    assert found == {1: [(0, len(noise))], 2: []}
+
+
 def test_entropy_of_the_best_window(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choices("aB3_" + "xyz" * (i % 3), k=rng.randint(15, 60))) for i in range(60)]

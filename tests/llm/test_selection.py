@@ -44,6 +44,17 @@ def test_mix_of_odd_and_empty_tables(spark):
     assert mixing.mix_plan(queries.word_sizes(empty), queries.cycling_weights(empty)).count() == 0
 
 
+def test_mix_keeps_the_columns_of_the_documents(spark):
+    rows = [(i % 40 or None, "a b c", "s", f"t{i}", i) for i in range(60)] + [(50 + i, "", "s", None, None) for i in range(9)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, Size int")
+    plan = mixing.mix_plan(queries.word_sizes(docs), queries.cycling_weights(docs), share=0.4)
+    taken = mixing.take(docs, plan)
+    assert taken.columns == [*docs.columns, "size_", "target_", "repeats"]
+    ids = {r.doc_id for r in plan.collect() if r.repeats}
+    assert sorted(r[3] for r in taken.collect()) == sorted(r[3] for r in rows if r[0] in ids)
+    assert not any(r.repeats for r in plan.collect() if r.size == 0)
+
+
 def test_weights_follow_code_points_over_many_ranges(spark):
     names = [f"{c}{i}" for c in "aZé~\U0001F600" for i in range(50)]
     docs = spark.createDataFrame([(n,) for n in names] + [(None,)], "source string").repartition(5)
