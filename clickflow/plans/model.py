@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import attribution as attribution_ops
-from clickflow.operators import enrich, orders, profiling, revenue, sessions as session_ops
+from clickflow.operators import enrich, orders, paths, profiling, revenue, sessions as session_ops
 from clickflow.operators.transactions import transactions as transactions_op
 from clickflow.plans.common import (
     PLAUSIBLE_FROM,
@@ -71,6 +71,11 @@ def channel_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_ops.channel_conversion_funnel(session_input(spark, data_dir, cols))
 
 
+def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent sequences of event kinds within sessions, per channel."""
+    return paths.session_paths(session_input(spark, data_dir, ("row_id", "client_id", "event_ts", "event_name", "channel")))
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase events rolled up per order id and client."""
     return all_transactions(spark, data_dir)

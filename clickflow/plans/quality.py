@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators import identity
 from clickflow.operators import quality as q
 from clickflow.session import ensure_checkpoint_dir, folder_tag, prepare_session, shared_work_dir
 from clickflow.sources import exports
@@ -111,6 +112,11 @@ def currency_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.currency_inconsistency(_log(spark, data_dir))
 
 
+def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each user id and client id."""
+    return identity.identity_stitching(_log(spark, data_dir))
+
+
 def missing_product_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase rows without a product id."""
     return q.missing_product_info(_log(spark, data_dir))
