@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import SALTS, free_name, lookup
+from clickflow.operators.tables import SALTS, free_name, lookup
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 

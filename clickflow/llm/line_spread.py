@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import free_name, lookup, store
+from clickflow.operators.tables import free_name, lookup, store
 
 MIN_SITES = 10
 MIN_CHARS = 20

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import free_name, lookup, store
+from clickflow.operators.tables import free_name, lookup, store
 
 # Documents that one task balances against each other, on average.
 GROUP_ROWS = 4096

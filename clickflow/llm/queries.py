@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import (
     decontamination, exact_dedup, line_spread, mixing, pii, quality, secrets, simhash, token_counts, url_filter,
 )
-from clickflow.llm.tables import ranked
+from clickflow.operators.tables import ranked
 from clickflow.session import shared_work_dir
 from clickflow.sources.tables import read_table
 

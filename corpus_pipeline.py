@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.llm import decontamination, exact_dedup, mixing, quality, queries, simhash
-from clickflow.llm.tables import store
+from clickflow.operators.tables import store
 from clickflow.sources.tables import read_table
 
 
