@@ -8,6 +8,7 @@ scores the words of host and path.
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 from math import log
 
 import pandas as pd
@@ -18,24 +19,53 @@ from clickflow.operators.tables import lookup_every, store
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST_WORD = 24
-BLOCK_PRIOR = 0.1
+ALLOWED_COST = 3
 
 # Words of site names and paths that a crawl should leave out, and of ordinary ones.
 BLOCKED_SITES = """
 casino win bonus|online casino slots|free bets today|sports bets odds|poker jackpot win|lucky spin casino
+live casino poker|free spin slots|bets bonus odds|jackpot slots casino|online poker bonus|roulette casino win
+free bets bonus|free betting tips|betting odds tips|online betting bonus|sports betting casino|lucky jackpot slots|blackjack poker casino|roulette spin win
 cheap pills online|buy pills pharmacy|discount viagra meds|weight loss pills|cheap meds store
+buy viagra online|cheap viagra pills|discount pills pharmacy|buy cheap meds|diet pills discount|cialis viagra pharmacy
+cheap cialis pills|weight loss diet|online meds pharmacy
 adult x videos|adult cams live|xxx porn tube|hot sex chat|nude girls cams|escort dating adult
+free porn videos|xxx adult tube|sex cams live|hot nude girls|porn sex videos|adult sex dating
+escort girls hot|xxx sex tube|adult porn x|live sex chat|nude cams chat|hot escort dating
 ads track pixel|ad server click|track click ads|popup ads network|banner ads tracker
+ad click tracker|popup banner ad|ads pixel server|ad track pixel|click banner ads|popup ad server|ad network tracker
 spam farm links|link farm seo|cheap backlinks seo|spam mail blast|fake watches replica
+buy backlinks links|spam link farm|seo spam backlinks|mail spam blast|replica watches cheap|fake replica bags
+buy replica watches|fake bags cheap|seo links farm
 payday loan fast|easy loan cash|free money win|crack serial keygen|torrent warez crack
+adult blog|casino blog bonus|viagra blog|spam blog links|porn blog|payday loan blog|casino news bonus|replica shop|pills shop
+replica handbags|luxury replica bags|designer replica watches|replica handbags shop
+fast cash loan|payday cash easy|easy money fast|payday loan money|warez serial crack|keygen crack torrent|warez keygen serial
 """
 ALLOWED_SITES = """
 city library books|public library archive|university science news|school lessons maths|history museum art
+city museum history|school library books|university research library|science lessons school|art history books|city archive history
+maths science course|university course research|public school lessons|museum art gallery
 weather news today|local news paper|travel guide maps|garden plants tips|cooking recipes kitchen
+local weather today|city travel guide|news paper archive|city maps guide|garden guide plants|kitchen recipes tips
+cooking tips kitchen|live weather maps|cheap travel tips|live news today
 open source code|software docs help|developer blog code|computer science course|data research papers
+open data source|software developer blog|code docs help|computer software help|science research papers|developer docs source
+open research data|computer code course|mail server software|network computer help
 health advice clinic|hospital patient help|family doctor advice|sports club results|football team news
+family health clinic|doctor patient advice|hospital clinic doctor|football club results|sports team news|local sports club
+sex health advice|family hospital health|football results today|team sports results
 music review blog|film review magazine|photo gallery art|free online course|shop furniture home
+film music magazine|photo art magazine|book review blog|home garden shop|online music shop|free photo gallery
+film blog review|buy books online|furniture shop kitchen|free books online
 bank account help|government public service|law advice office|mail order books|bird watching club
+bank service office|government law office|public law advice|government data service|bird photo club|home loan bank
+online bank account|mail office service|garden bird watching|local government office
+race track club|track results|fast food recipes|fast code|useful links|links help|web server docs|server code
+click here help|click guide|hot weather|hot food recipes|watches clocks museum|watches shop|serial story magazine
+farm shop food|farm animals|live music|live results|money advice|easy recipes|easy maths lessons|maths x|x science
+video chat help|chat help|girls school|girls football|diet health advice|network news|spin science|win results
+blog|news|shop|mail|online|travel blog|city blog|garden blog|science blog|family blog|book shop|museum shop
 """
 
 
@@ -65,8 +95,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row.
 
     ``rules`` maps a rule to ``allow`` or ``block``. Where none fits, the score
-    decides: the log odds that host and path belong to a blocked site, NULL for
-    ruled URLs. Words unknown to the labelled sites say nothing, so a URL
+    decides: how far the log odds that host and path belong to a blocked site
+    exceed ``least_evidence``, NULL for ruled URLs. Words unknown to the labelled sites say nothing, so a URL
     without known words, an empty or a missing one is allowed. Repeated rows
     are judged alike.
     """
@@ -74,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     urls = store(pages.select("page_id", host.alias("host"), path.alias("path")), "urls")
     rule = rule_for(F.col("host"), F.col("path"), rules)
     hosts = store(host_words(urls, word_counts(pages.select("html"), urls)), "hosts")
-    score = F.lit(log(BLOCK_PRIOR / (1 - BLOCK_PRIOR))) + _log_odds(F.concat("words", words_of("path")))
+    score = F.lit(-least_evidence()) + _log_odds(F.concat("words", words_of("path")))
     blocked = F.when(F.col("rule").isNull(), score)
     verdict = F.lit(None).cast("string")
     for name, effect in rules.items():
@@ -153,14 +183,50 @@ def split_name(name: str, known: dict[str, int], total: int, labelled: Counter)
     return words[::-1]
 
 
-def word_weights() -> dict[str, float]:
+def labelled_sites() -> tuple[list[list[str]], list[list[str]]]:
+    """The words of each blocked and of each allowed site."""
+    blocked, allowed = ([name.split() for line in sites.split("\n") for name in line.split("|") if name]
+                        for sites in (BLOCKED_SITES, ALLOWED_SITES))
+    return blocked, allowed
+
+
+def word_weights(blocked: list[list[str]], allowed: list[list[str]]) -> dict[str, float]:
     """Log of how much likelier each labelled word is in blocked than in allowed sites."""
-    blocked, allowed = (Counter(s.replace("|", " ").split()) for s in (BLOCKED_SITES, ALLOWED_SITES))
-    words = sorted(blocked | allowed)
-    sizes = blocked.total() + len(words), allowed.total() + len(words)
-    return {w: log((blocked[w] + 1) / sizes[0]) - log((allowed[w] + 1) / sizes[1]) for w in words}
+    bad, good = (Counter(word for site in sites for word in site) for sites in (blocked, allowed))
+    words = sorted(bad | good)
+    sizes = bad.total() + len(words), good.total() + len(words)
+    return {w: log((bad[w] + 1) / sizes[0]) - log((good[w] + 1) / sizes[1]) for w in words}
+
+
+def left_out_scores() -> tuple[list[float], list[float]]:
+    """The log odds of each blocked and each allowed site under the weights of all other sites."""
+    blocked, allowed = labelled_sites()
+
+    def score(site: list[str], weights: dict[str, float]) -> float:
+        return sum(weights.get(word, 0.0) for word in site)
+
+    return (
+        [score(s, word_weights(blocked[:i] + blocked[i + 1 :], allowed)) for i, s in enumerate(blocked)],
+        [score(s, word_weights(blocked, allowed[:i] + allowed[i + 1 :])) for i, s in enumerate(allowed)],
+    )
+
+
+@cache
+def least_evidence() -> float:
+    """The log odds above which a site is blocked.
+
+    Of all thresholds from 0 up, so that a site without known words is allowed,
+    it is in the middle of the lowest range that judges the labelled sites best
+    when each is left out of the weights. As most sites are ordinary ones,
+    blocking one of them counts as ``ALLOWED_COST`` blocked sites let through.
+    """
+    blocked, allowed = left_out_scores()
+    steps = sorted({0.0, *(s for s in blocked + allowed if s > 0)})
+    wrong = [sum(s <= t for s in blocked) + ALLOWED_COST * sum(s > t for s in allowed) for t in steps]
+    best = wrong.index(min(wrong))
+    return (steps[best] + steps[min(best + 1, len(steps) - 1)]) / 2
 
 
 def _log_odds(words: Column) -> Column:
-    weights = F.create_map(*[F.lit(x) for item in word_weights().items() for x in item])
+    weights = F.create_map(*[F.lit(x) for item in word_weights(*labelled_sites()).items() for x in item])
     return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(F.element_at(weights, w), F.lit(0.0)))

@@ -158,3 +158,19 @@ def test_url_verdicts(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found} == {i: urls[u] for i, u, *_ in rows}
     assert len(found) == len(rows)
     assert url_filter.judge_urls(pages.limit(0), queries.URL_RULES).count() == 0
+
+
+def test_every_labelled_site_gets_its_verdict(spark):
+    sites = [(site, verdict) for verdict, group in zip(("block", "allow"), url_filter.labelled_sites()) for site in group]
+    sites += [(["spam", "farm"], "block"), (["adult", "x"], "block"), (["blog", "adult", "x"], "block"), (["fast"], "allow"), (["blog"], "allow"), (["server"], "allow")]
+    rows = [(i, f"http://www.{'-'.join(site)}.example.org/en/{i}", None, None) for i, (site, _) in enumerate(sites)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {}).collect()}
+    assert [(s, found[i]) for i, (s, _) in enumerate(sites)] == sites
+
+
+def test_labelled_sites_left_out_of_the_weights():
+    blocked, allowed = url_filter.left_out_scores()
+    least = url_filter.least_evidence()
+    assert sum(s > least for s in blocked) / len(blocked) > 0.9
+    assert sum(s <= least for s in allowed) / len(allowed) > 0.9
