@@ -1,10 +1,14 @@
 """Benchmark decontamination: find test items inside documents, small changes included.
 
 Text and items are compared as lower-case words joined by single spaces. An
-item with room for ``k`` edits is split into ``k + 1`` pieces: wherever a
-document holds the item with at most ``k`` edits, at least one piece is there
-unchanged. One pass over a document finds all pieces of all items; only around
-such hits is the edit distance computed, with Myers' bit-parallel algorithm.
+item with room for ``k`` edits is split into ``k // 2 + 1`` segments: wherever a
+document holds the item with at most ``k`` edits, at least one segment has at
+most one, so that one of its halves is there unchanged. One pass over a document
+finds all halves of all items. Around such a hit the other half is looked at,
+then the segment joined with its neighbours, 2, 4, 8 and so on at a time: ``m``
+segments may have ``2 * m - 1`` edits, as some group of each size around the hit
+must keep to that. Only what passes is compared with the whole item. Edit
+distances are computed with Myers' bit-parallel algorithm.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EDIT_RATE = 0.05
+EDIT_RATE = 0.1
 MIN_CHARS = 40
 BLOCK_CHARS = 4_000_000  # item text that tasks hold at once
 
@@ -79,14 +83,19 @@ def _searcher(items: list[tuple], edit_rate: float):
     return search
 
 
+def segment_cuts(length: int, edit_rate: float) -> list[int]:
+    """Where an item is cut into halves of segments; every second cut is between two segments."""
+    count = 2 * (int(length * edit_rate) // 2 + 1)
+    return [length * n // count for n in range(count + 1)]
+
+
 def piece_index(items: list[str], edit_rate: float) -> ahocorasick.Automaton:
-    """Automaton over the pieces of all items, each with its items and places in them."""
+    """Automaton over the halves of all items' segments, each with its items and numbers in them."""
     places = defaultdict(list)
     for i, item in enumerate(items):
-        count = int(len(item) * edit_rate) + 1
-        cuts = [len(item) * n // count for n in range(count + 1)]
-        for a, b in zip(cuts, cuts[1:]):
-            places[item[a:b]].append((i, b))
+        cuts = segment_cuts(len(item), edit_rate)
+        for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            places[item[a:b]].append((i, n, b))
     pieces = ahocorasick.Automaton()
     for piece, where in places.items():
         pieces.add_word(piece, where)
@@ -97,15 +106,24 @@ def piece_index(items: list[str], edit_rate: float) -> ahocorasick.Automaton:
 
 def leaks_in(text: str, items: list[str], pieces: ahocorasick.Automaton, edit_rate: float) -> Iterator[tuple]:
     """(item number, edits, passage) of each item that the normalised text holds."""
-    starts = defaultdict(set)
+    starts, exact, cuts = defaultdict(list), set(), {}
     if len(pieces):
         for end, where in pieces.iter(text):
-            for i, offset in where:
-                starts[i].add(end + 1 - offset)
-    for i in sorted(starts):
+            for i, n, offset in where:
+                if i in exact:
+                    continue
+                item, start = items[i], end + 1 - offset
+                if i not in cuts:
+                    cuts[i] = segment_cuts(len(item), edit_rate)
+                if not _other_half_fits(text, item, start, cuts[i], n):
+                    continue
+                if start >= 0 and text.startswith(item, start):
+                    exact.add(i)
+                elif _groups_fit(text, item, start, cuts[i], n // 2):
+                    starts[i].append(start)
+    for i in sorted(exact | starts.keys()):
         item, room = items[i], int(len(items[i]) * edit_rate)
-        exact = next((s for s in sorted(starts[i]) if s >= 0 and text.startswith(item, s)), None)
-        if exact is not None:
+        if i in exact:
             yield i, 0, item
             continue
         best = None
@@ -120,7 +138,35 @@ def leaks_in(text: str, items: list[str], pieces: ahocorasick.Automaton, edit_ra
             yield i, edits, text[end - length : end]
 
 
-def _windows(starts: set[int], length: int, room: int) -> Iterator[tuple[int, int]]:
+def _other_half_fits(text: str, item: str, start: int, cuts: list[int], n: int) -> bool:
+    """Whether the half beside half ``n`` may be there with one edit, which leaves a half of it unchanged.
+
+    What lies between the edit and half ``n`` keeps its place, what lies beyond may move by one.
+    """
+    a, b = cuts[n ^ 1], cuts[(n ^ 1) + 1]
+    middle = (a + b) // 2
+    near, far, at, beyond = (item[middle:b], item[a:middle], middle, a) if n % 2 else (item[a:middle], item[middle:b], a, middle)
+    at, beyond = start + at, start + beyond
+    return (
+        text.startswith(near, max(at, 0)) or text.startswith(far, max(beyond, 0))
+        or text.startswith(far, max(beyond - 1, 0)) or text.startswith(far, max(beyond + 1, 0))
+    )
+
+
+def _groups_fit(text: str, item: str, start: int, cuts: list[int], segment: int) -> bool:
+    """Whether all groups of 2, 4, 8, ... segments around one, short of the whole item, keep to their edits."""
+    count, size = len(cuts) // 2, 2
+    while size < count:
+        first = segment // size * size
+        last = min(first + size, count)
+        a, b, room = cuts[2 * first], cuts[2 * last], 2 * (last - first) - 1
+        if closest(item[a:b], text[max(start + a - room, 0) : max(start + b + room, 0)])[0] > room:
+            return False
+        size *= 2
+    return True
+
+
+def _windows(starts: list[int], length: int, room: int) -> Iterator[tuple[int, int]]:
     """Stretches of text in which the item may lie, overlapping ones joined."""
     begin = end = None
     for start in sorted(starts):

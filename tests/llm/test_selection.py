@@ -111,6 +111,35 @@ def test_leaks_with_few_edits_are_found_and_clean_documents_left(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_without_one_long_word_are_found():
+    item = "the committee discussed responsibilities of every local member and then closed the first meeting of the year"
+    rate = decontamination.EDIT_RATE
+    pieces = decontamination.piece_index([item], rate)
+    for word in ("committee ", "discussed ", "meeting "):
+        passage = item.replace(word, "")
+        found = list(decontamination.leaks_in(f"so {passage} again", [item], pieces, rate))
+        assert [(i, edits) for i, edits, _ in found] == [(0, len(word))]
+
+
+def test_leaks_equal_a_search_of_whole_texts():
+    rng = random.Random(14)
+    syllables = ["th", "er", "in", "ab", "le ", "on ", "a", "st"]
+    items = ["".join(rng.choices(syllables, k=rng.randint(25, 150))).strip() for _ in range(12)]
+    rate = decontamination.EDIT_RATE
+    pieces = decontamination.piece_index(items, rate)
+    seen = 0
+    for n in range(150):
+        item = list(items[n % 12])
+        for at in rng.sample(range(len(item)), rng.randint(0, int(len(item) * rate * 1.2))):
+            item[at] = rng.choice(["", "q", item[at] + "e"])
+        text = "".join(rng.choices(syllables, k=rng.randint(0, 60))) + "".join(item) + "".join(rng.choices(syllables, k=rng.randint(0, 60)))
+        nearest = {i: decontamination.closest(x, text)[0] for i, x in enumerate(items)}
+        expected = {i: edits for i, edits in nearest.items() if edits <= int(len(items[i]) * rate)}
+        assert {i: edits for i, edits, _ in decontamination.leaks_in(text, items, pieces, rate)} == expected
+        seen += len(expected)
+    assert seen > 100
+
+
 def test_lines_of_many_sites_are_removed(spark):
     rng = random.Random(3)
     lines = [f"line number {i} of the small test" for i in range(40)]
