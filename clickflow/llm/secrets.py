@@ -19,12 +19,16 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 
+# Signs that letters are no words: two short runs of small letters between capitals, or many consonants in a row (sch and ch are one).
+NO_WORDS = r"(?:[A-Z][a-z]{1,2}[A-Z]++[a-z]{1,2}[A-Z]|(?i:(?>s?ch|[b-df-hj-np-tv-xz]){6}))"
+
 # Character classes, the narrowest first, with the entropy in bits a character
 # from which a window of WINDOW characters counts as random.
 CLASSES = (
     (r"^[0-9]+$", None),
     (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Za-z]).*$", 3.7),
+    (rf"^(?=.*{NO_WORDS})[^0-9]+$", 3.3),
 )
 
 # Random-looking strings that are no secrets.

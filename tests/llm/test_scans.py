@@ -102,6 +102,17 @@ def test_random_strings_are_found_unless_allowed(spark):
     assert found == {1: [("entropy", 4, 27)], 2: [], 3: [], 4: []}
 
 
+def test_random_letters_are_found_and_names_are_not(spark):
+    rng = random.Random(13)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(rng.choices(letters + letters.upper(), k=32)) for _ in range(200)]  # made up for the test
+    names = ["AbstractUserAccountRepository", "getElementsByClassName", "internationalization_of_numbers", "MAXIMUM_CONNECTION_TIMEOUT",
+             "Donaudampfschifffahrtsgesellschaft", "supercalifragilisticexpialidocious", "createTemporaryDirectoryFor"]
+    rows = [(i, f"key {w} end", None, None) for i, w in enumerate(keys + names)]
+    found = {r.doc_id for r in secrets.scan(spark.createDataFrame(rows, DOCS)).collect() if r.random}
+    assert len(found) > 190 and max(found) < len(keys)
+
+
 def test_very_long_strings(spark):
     rng = random.Random(12)
     noise = "".join(rng.choices(secrets.ALPHABET, k=300_000))
