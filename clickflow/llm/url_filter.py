@@ -120,10 +120,15 @@ def words_of(column: str) -> Column:
     return F.regexp_extract_all(F.translate(column, UPPER, LOWER), F.lit("[a-z]+"), F.lit(0))
 
 
+def page_text(html: Column) -> Column:
+    """The text of a page, title included, without tags, comments, scripts and styles."""
+    hidden = r"(?i)<!--(?s:.*?)(?:-->|\z)|<(script|style)\b(?s:.*?)(?:</\1\s*>|\z)"
+    return F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " "), "<[^<>]*+>", " ")
+
+
 def word_counts(html: DataFrame, urls: DataFrame) -> DataFrame:
-    """How often each word stands in page titles and URL paths: ``piece`` and ``n``."""
-    title = F.regexp_extract("html", r"(?i)<title[^>]*>([^<]*)", 1)
-    texts = html.select(F.coalesce(title, F.lit("")).alias("t")).unionByName(urls.select(F.col("path").alias("t")))
+    """How often each word stands in page texts and URL paths: ``piece`` and ``n``."""
+    texts = html.select(page_text(F.col("html")).alias("t")).unionByName(urls.select(F.col("path").alias("t")))
     return texts.select(F.explode(words_of("t")).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
 
 
@@ -146,7 +151,8 @@ def host_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
     listed = pieces.join(counts, "piece", "left").groupBy("name").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("piece", "n")))).alias("known")
     )
-    labelled = Counter(f"{BLOCKED_SITES} {ALLOWED_SITES}".replace("|", " ").split())
+    # Single letters would break up unknown names: the x of "adult x" is also in "example".
+    labelled = Counter(w for sites in labelled_sites() for site in sites for w in site if len(w) > 1)
 
     def segment(names: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([split_name(n, dict(k), total, labelled) for n, k in zip(names, known)])

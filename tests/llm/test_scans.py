@@ -185,3 +185,14 @@ def test_labelled_sites_left_out_of_the_weights():
     least = url_filter.least_evidence()
     assert sum(s > least for s in blocked) / len(blocked) > 0.9
     assert sum(s <= least for s in allowed) / len(allowed) > 0.9
+
+
+def test_words_of_page_bodies_keep_host_names_whole(spark):
+    body = "<title>Towns</title><style>p{essex:0}</style><script>var es = 'sex'</script><!-- es sex --><p>All of <b>Essex</b> is near</p>"
+    rows = [(i, "http://essex.example.org/es/", body, None) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    host, path = url_filter.split_url(F.col("url"))
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    counts = url_filter.word_counts(pages.select("html"), urls)
+    assert {r.piece: r.n for r in counts.collect()} == dict.fromkeys(["towns", "all", "of", "essex", "is", "near", "es"], 20)
+    assert url_filter.host_words(urls, counts).first().words == ["essex", "example", "org"]
