@@ -8,19 +8,29 @@ estimate is near the threshold are counted exactly.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators.tables import free_name, lookup, store
 
-MIN_SITES = 10
+# A line is common on this share of all sites, but never on fewer than FEWEST_SITES, and always on MOST_SITES.
+SITE_SHARE = 0.15
+FEWEST_SITES, MOST_SITES = 3, 10
 MIN_CHARS = 20
 LOG_BUCKETS = 10
 # Beyond this relative distance from the threshold the estimate decides: more than six standard errors.
 NEAR = 0.2
 
 
-def common_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def least_sites(lines: DataFrame) -> int:
+    """From how many sites on a line is common, by the number of distinct ``site`` values."""
+    sites = lines.select("site").distinct().count()
+    return min(MOST_SITES, max(FEWEST_SITES, ceil(sites * SITE_SHARE)))
+
+
+def common_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """The ``line`` hashes that at least ``min_sites`` distinct ``site`` values share."""
     estimates = store(
         lines.groupBy("line").agg(
@@ -37,10 +47,11 @@ def common_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def drop_common_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS
+    docs: DataFrame, site: str = "source", min_sites: int | None = None, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """The documents without the lines that at least ``min_sites`` sites share.
 
+    Without ``min_sites``, it follows from the number of sites (``least_sites``).
     ``text`` is replaced and ``removed_lines`` added; all other columns stay.
     Lines are compared without the white space around them, and lines shorter
     than ``min_chars`` stay, as short sentences recur by chance. A NULL site
@@ -58,6 +69,8 @@ def drop_common_lines(
         ),
         "lines",
     )
+    if min_sites is None:
+        min_sites = least_sites(lines)
     common = store(common_lines(lines, min_sites).withColumn("common", F.lit(True)), "common_lines")
     found = (
         lookup(lines, common, "line", "doc_id").where("common")

@@ -160,6 +160,14 @@ def test_lines_of_many_sites_are_removed(spark):
     assert line_spread.drop_common_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_few_sites_make_a_line_common_sooner(spark):
+    shared = {2: "a line that two sites share", 3: "a line that three sites share", 9: "a line that nine sites share"}
+    for sites, common in ((20, {3, 9}), (200, set())):
+        rows = [(i, "\n".join([f"own text of document {i}", *(x for n, x in shared.items() if i < n)]), f"s{i}", None) for i in range(sites)]
+        found = line_spread.drop_common_lines(spark.createDataFrame(rows, DOCS)).collect()
+        assert {r.doc_id: r.removed_lines for r in found} == {i: sum(i < n for n in common) for i in range(sites)}
+
+
 def test_grades_hold_on_documents_kept_out_of_the_fit(spark, small_dir):
     docs, labels = read_table(spark, small_dir, "documents"), read_table(spark, small_dir, "labels")
     fitted = labels.where("doc_id % 3 != 0").select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
