@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import (
-    decontamination, exact_dedup, line_spread, mixing, pii, quality, secrets, simhash, token_counts, url_filter,
+    decontamination, exact_dedup, line_spread, mixing, pii, prefix_trie, quality, rule_list, secrets, simhash,
+    token_counts, url_filter, whitening,
 )
 from clickflow.operators.tables import ranked
 from clickflow.session import shared_work_dir
@@ -22,6 +26,7 @@ URL_RULES = {
     "net/fr/": "block",
 }
 SHINGLE, MAX_BITS = 4, 4
+CHUNK = 1000  # conversation numbers that are joined to one text before hashing
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -131,6 +136,69 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or drop every document by two fixed limits and by readable rules learned from the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
+    rules = rule_list.fit(docs, labels.select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good")))
+    failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    return rule_list.judge(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("reason").isNull()).alias("kept"), "reason",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components of the distinct embeddings, with unit variance."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with what sharing it saves and who ends there."""
+    nodes, ends = prefix_trie.build_trie(turns, conversations)
+    nothing = hashlib.sha256().hexdigest()
+    return nodes.join(digest_of_ids(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(nothing)).alias("ends_sha256"),
+    )
+
+
+def digest_of_ids(ends: DataFrame) -> DataFrame:
+    """For each ``node``, the SHA-256 of its ``conv_id`` in rising order, joined by commas.
+
+    Such a digest has to be taken in order. The ids are sorted and joined to
+    texts by many tasks, so that a node with very many of them leaves little to
+    the task that reads its texts, one at a time.
+    """
+    def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            place = frame.groupby("node").cumcount() // CHUNK
+            yield frame.groupby(["node", place], sort=False)["conv_id"].agg(
+                first="first", ids=lambda ids: ",".join(map(str, ids))
+            ).reset_index()[["node", "first", "ids"]]
+
+    def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, state = None, hashlib.sha256()
+        for frame in frames:
+            done = []
+            for new, ids in zip(frame["node"], frame["ids"]):
+                if new == node:
+                    state.update(b",")
+                else:
+                    if node is not None:
+                        done.append((node, state.hexdigest()))
+                    node, state = new, hashlib.sha256()
+                state.update(ids.encode())
+            yield pd.DataFrame(done, columns=["node", "ends_sha256"])
+        if node is not None:
+            yield pd.DataFrame({"node": [node], "ends_sha256": [state.hexdigest()]})
+
+    id_type = ends.schema["conv_id"].dataType.simpleString()
+    parts = ends.select("node", "conv_id").orderBy("node", "conv_id").mapInPandas(join, f"node binary, first {id_type}, ids string")
+    return parts.repartition("node").sortWithinPartitions("node", "first").mapInPandas(digest, "node binary, ends_sha256 string")
+
+
 def _in_order(spans: Column) -> Column:
     """Join ``kind:start:end`` texts by start, then in the order of the kinds."""
     kinds = F.array(*map(F.lit, pii.KINDS))
