@@ -146,6 +146,20 @@ def status_column(
     )
 
 
+def delivery_metrics(staged: DataFrame) -> DataFrame:
+    """One metrics row per delivered file, dated by the file's arrival."""
+    measures = health_measures(staged, by=("source_file",))
+    arrival = staged.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
+    return measures.join(arrival, "source_file").select(
+        "source_file",
+        F.to_date("received_at").alias("run_date"),
+        "received_at",
+        "total_events", "bad_timestamps", "bad_ts_pct", "tx_count", "tx_with_revenue",
+        "tx_with_revenue_ratio", "total_revenue", "duplicate_tx_count",
+        status_column().alias("overall_status"),
+    )
+
+
 def alerts(
     measures: DataFrame,
     critical_coverage: float = 0.80,

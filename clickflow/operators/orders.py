@@ -96,6 +96,17 @@ def product_funnel(enriched: DataFrame) -> DataFrame:
     )
 
 
+def client_visits(enriched: DataFrame) -> DataFrame:
+    """The timed sessions of known clients: start, channel of the first event, and whether they hold a purchase."""
+    timed = enriched.where("client_id IS NOT NULL AND event_ts IS NOT NULL").select(
+        "row_id", "client_id", "event_ts", "channel", is_purchase(F.col("event_name")).alias("buys")
+    )
+    return session_assign(timed, keep=("event_ts", "channel", "buys")).groupBy("client_id", "session_seq").agg(
+        F.min("event_ts").alias("start"), F.min_by("channel", F.struct("event_ts", "row_id")).alias("channel"),
+        F.max("buys").alias("converts"),
+    )
+
+
 def linear_attribution(transactions: DataFrame, enriched: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Per channel: touches, and the transactions and revenue that they earn in equal shares.
 
@@ -105,10 +116,7 @@ def linear_attribution(transactions: DataFrame, enriched: DataFrame, lookback_da
     by client and day, and a client has at most 48 visits a day, so no
     transaction meets more than those of its eight days.
     """
-    timed = enriched.where("client_id IS NOT NULL AND event_ts IS NOT NULL")
-    visits = session_assign(timed, keep=("event_ts", "channel")).groupBy("client_id", "session_seq").agg(
-        F.min("event_ts").alias("start"), F.min_by("channel", F.struct("event_ts", "row_id")).alias("channel")
-    ).select("client_id", F.to_date("start").alias("day"), "start", "channel")
+    visits = client_visits(enriched).select("client_id", F.to_date("start").alias("day"), "start", "channel")
     since = F.col("transaction_time") - F.lit(timedelta(days=lookback_days))
     orders = transactions.select(
         null_safe_key(F.col("transaction_id")).alias("order"), "client_id", "revenue", "transaction_time",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import attribution as attribution_ops
-from clickflow.operators import enrich, orders, paths, profiling, revenue, sessions as session_ops
+from clickflow.operators import enrich, gaps, journeys, orders, paths, profiling, revenue, sessions as session_ops
 from clickflow.operators.transactions import transactions as transactions_op
 from clickflow.plans.common import (
     PLAUSIBLE_FROM,
@@ -133,6 +133,17 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.linear_attribution(transactions_op(events), events)
 
 
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's credit for purchases: what would be lost without it."""
+    columns = ("row_id", "client_id", "event_ts", "event_name", "channel")
+    return journeys.markov_attribution(session_input(spark, data_dir, columns))
+
+
+def revenue_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What purchase events without revenue have in common."""
+    return gaps.revenue_gap_causes(gaps.purchase_attributes(_raw(spark, data_dir)))
+
+
 def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transaction revenue by currency code."""
     return orders.revenue_by_currency(_raw(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators import levels
 from clickflow.operators import monitoring as mon
 from clickflow.operators import sessions as session_ops
 from clickflow.plans.common import ALERT_CHECK_AS_OF, MONITOR_RUN_TIME, session_input
@@ -40,6 +41,13 @@ def load_csv_delivery(spark: SparkSession, delivery: str, staging_path: str) ->
     return stored.select(*(c for c in mon.STAGING_COLUMNS if c != "row_id"))
 
 
+def volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries from which event volume or revenue coverage moved to a new lasting level."""
+    prepare_session(spark)
+    staged = mon.staging_rows(read_clickstream(spark, data_dir), keep=("source_file", "received_at"))
+    return levels.volume_shifts(mon.delivery_metrics(staged))
+
+
 def monitor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and missing, blank or unreadable times of the load."""
     return mon.health_measures(_staging(spark, data_dir)).select("total_events", "bad_timestamps", "bad_ts_pct")

@@ -5,7 +5,8 @@ micro-batches. Each batch therefore stores its staged rows by ``source_file``
 and batch, and measures every delivery that it touches over all rows stored
 for it so far. Metrics and alerts go to tables partitioned by ``source_file``;
 writing a delivery's partitions replaces them, and a rerun batch replaces its
-own staged rows, so every row counts once.
+own staged rows. Lines are told apart by ``row_id``, so a delivery that lands
+again, whole or in part, changes nothing.
 """
 
 from __future__ import annotations
@@ -23,20 +24,6 @@ DELIVERY_METRIC_COLUMNS = (
 )
 
 
-def delivery_metrics(staged: DataFrame) -> DataFrame:
-    """One metrics row per delivered file, dated by the file's arrival."""
-    measures = mon.health_measures(staged, by=("source_file",))
-    arrival = staged.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-    return measures.join(arrival, "source_file").select(
-        "source_file",
-        F.to_date("received_at").alias("run_date"),
-        "received_at",
-        "total_events", "bad_timestamps", "bad_ts_pct", "tx_count", "tx_with_revenue",
-        "tx_with_revenue_ratio", "total_revenue", "duplicate_tx_count",
-        mon.status_column().alias("overall_status"),
-    )
-
-
 def incremental_monitoring(
     spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
@@ -61,7 +48,9 @@ def incremental_monitoring(
         # At most as many names as a batch takes files.
         staged = s.read.schema(rows.schema).parquet(staging_path)
         touched = [r.source_file for r in staged.where(F.col("batch") == batch_id).select("source_file").distinct().collect()]
-        metrics = delivery_metrics(staged.where(F.col("source_file").isin(touched)))
+        # A delivery that lands again brings the lines that it has already; each counts once.
+        lines = staged.where(F.col("source_file").isin(touched)).dropDuplicates(["source_file", "row_id"])
+        metrics = mon.delivery_metrics(lines)
         metrics.write.mode("overwrite").parquet(f"{state_dir}/batch_measures")
         metrics = s.read.parquet(f"{state_dir}/batch_measures")
         alerts = mon.alerts(metrics, keep=("source_file", "received_at")).withColumnRenamed("received_at", "run_time")
