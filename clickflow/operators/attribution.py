@@ -24,7 +24,7 @@ summaries per transaction:
      the per-day first events.
 
 Every step is an equi-join, an aggregate or a window partitioned by client
-and a time bucket.
+and a time bucket. Only the events of clients with a transaction are shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.keys import null_safe_key, time_bucket
+from clickflow.operators.tables import likely_in
 
 MINUTE_SECONDS = 60
 DAY_SECONDS = 86_400
@@ -76,6 +77,7 @@ def attribute(
     )
 
     points = tx.filter(F.col("client_id").isNotNull() & F.col("transaction_time").isNotNull())
+    events = likely_in(events, points, "_ck")
     start = _shift(F.col("transaction_time"), -lookback_us)
     first_points = points.select(
         "_tk", "_ck", start.alias("_ts"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.keys import null_safe_key, row_digest
 from clickflow.functions.payload import json_object
 from clickflow.functions.timestamps import parse_iso_instant, zone_form
+from clickflow.operators.tables import likely_in, store
 from clickflow.sources.tables import RAW_EVENT_COLUMNS
 
 
@@ -42,20 +43,23 @@ def delivery_profile(raw: DataFrame) -> DataFrame:
 def duplicate_events(raw: DataFrame) -> DataFrame:
     """Groups of identical lines (seven columns, NULL equal to NULL) with more than one member.
 
-    One aggregate keyed on the seven columns; a file count per group comes from
-    a preceding (group, file) aggregate, so no group collects its rows.
+    Lines are counted by their digest, first per file. The text is then
+    fetched for the first line of each group only, so that lines delivered once
+    are never shuffled as text.
     """
-    per_file = raw.groupBy(*RAW_EVENT_COLUMNS, "source_file").agg(
+    per_file = raw.groupBy(row_digest(*RAW_EVENT_COLUMNS).alias("_line"), "source_file").agg(
         F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_first"), F.max("row_id").alias("_last")
     )
-    groups = per_file.groupBy(*RAW_EVENT_COLUMNS).agg(
+    groups = per_file.groupBy("_line").agg(
         F.sum("_n").cast("long").alias("copies"),
-        F.min("_first").alias("first_row_id"),
+        F.min("_first").alias("row_id"),
         F.max("_last").alias("last_row_id"),
         F.count(F.lit(1)).cast("long").alias("files"),
     )
-    return groups.filter(F.col("copies") > 1).select(
-        "first_row_id", *RAW_EVENT_COLUMNS, "copies", "last_row_id", "files"
+    repeated = store(groups.where("copies > 1").drop("_line"), "repeated")
+    texts = likely_in(raw.select("row_id", *RAW_EVENT_COLUMNS), repeated, "row_id")
+    return texts.join(repeated, "row_id").select(
+        F.col("row_id").alias("first_row_id"), *RAW_EVENT_COLUMNS, "copies", "last_row_id", "files"
     )
 
 

@@ -219,17 +219,21 @@ def volume_check_periods(df: DataFrame, time_col: str = "event_timestamp", sigma
         hours.where("hour IS NOT NULL").select(F.explode(F.array(*starts)).alias("p"), "n")
         .groupBy("p.period", "p.period_start").agg(F.sum("n").alias("events"))
     )
-    step = F.make_interval(
-        months=(F.col("period") == "month").cast("int"), weeks=(F.col("period") == "week").cast("int"),
-        hours=(F.col("period") == "hour").cast("int"),
-    )
-    calendar = counts.groupBy("period").agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).select(
-        "period", F.explode(F.sequence("lo", "hi", step)).alias("period_start")
-    )
-    same = Window.partitionBy("period")
-    judged = calendar.join(counts, ["period", "period_start"], "left").select(
+    def steps(n: int) -> Column:
+        return F.make_interval(**{
+            f"{p}s": F.when(F.col("period") == p, F.lit(n)).otherwise(0) for p in ("month", "week", "hour")
+        })
+
+    # Long spans are laid out in stretches, so that no row holds every hour of them.
+    spans = counts.groupBy("period").agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
+    stretches = spans.select("period", "hi", F.explode(F.sequence("lo", "hi", steps(1000))).alias("lo"))
+    last = F.least("hi", F.col("lo") + steps(999))
+    calendar = stretches.select("period", F.explode(F.sequence("lo", last, steps(1))).alias("period_start"))
+    filled = calendar.join(counts, ["period", "period_start"], "left").select(
         "period", "period_start", F.coalesce("events", F.lit(0)).alias("events")
-    ).withColumns({"mean": F.avg("events").over(same), "std": F.stddev_samp("events").over(same)})
+    )
+    usual = filled.groupBy("period").agg(F.avg("events").alias("mean"), F.stddev_samp("events").alias("std"))
+    judged = filled.join(F.broadcast(usual), "period")
     off = F.col("events") - F.col("mean")
     return judged.select(
         "*", F.when(F.col("std") > 0, off / F.col("std")).alias("z_score"),

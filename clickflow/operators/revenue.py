@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.percent import pct_half_up
 from clickflow.functions.timestamps import hour_index
+from clickflow.operators.tables import ranked, store
 
 
 def utc(ts: datetime) -> datetime:
@@ -306,25 +307,21 @@ def _pct_of(part: str, whole: str) -> Column:
     return pct_half_up(F.col(part), F.col(whole))
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: list[float], buckets: int = 1024) -> DataFrame:
+def exact_quantiles(values: DataFrame, col: str, probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks.
 
     For probability p over n ascending values the quantile sits at position
-    p * (n - 1) (from 0). Values are first counted per distinct value; the
-    distinct values are cut into ``buckets`` equal-width value ranges, whose
-    counts give each range's starting rank (one small window over at most
-    ``buckets`` rows); a window per range then ranks its own distinct values.
-    No task sees more than one value range, and the rows needed (two per
-    probability) are picked by rank. Returns one row with columns q0, q1, ...
+    p * (n - 1) (from 0). Values are first counted per distinct value and
+    sorted across tasks, which deals out even ranges however the values are
+    spread. The ranges' counts give each one's starting rank (a small window
+    with a row for each task); a window per range then ranks its own distinct
+    values, and the rows needed (two per probability) are picked by rank.
+    Returns one row with columns q0, q1, ...
     """
     v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     counted = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    bounds = counted.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-    ranged = counted.crossJoin(F.broadcast(bounds)).withColumn(
-        "_b",
-        F.when(width > 0, F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long"),
-    )
+    counted = store(counted.orderBy("v").withColumn("_b", F.spark_partition_id()), "values")
+    ranged = counted.crossJoin(F.broadcast(counted.agg(F.sum("c").alias("n"))))
     per_bucket = ranged.groupBy("_b").agg(F.sum("c").alias("_bc"))
     offsets = per_bucket.withColumn(
         "_off",
@@ -507,11 +504,16 @@ def report_as_table(parts: dict[str, DataFrame]) -> DataFrame:
     out = None
     for number, (name, df) in enumerate(parts.items(), start=1):
         order = _REPORT_PART_ORDER[name]() if name in _REPORT_PART_ORDER else tuple(F.col(c) for c in df.columns)
+        if name == "weak_dimensions":  # as many as there are channels; the other parts are short
+            df = ranked(df, "_before", *order)
+            position = F.col("_before") + 1
+        else:
+            position = F.row_number().over(Window.orderBy(*order))
         part = df.select(
             F.lit(number).alias("part"),
             F.lit(name).alias("section"),
-            F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
-            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("fields"),
+            position.cast("long").alias("position"),
+            F.to_json(F.struct(*[c for c in df.columns if c != "_before"]), {"ignoreNullFields": "false"}).alias("fields"),
         )
         out = part if out is None else out.unionByName(part)
     return out

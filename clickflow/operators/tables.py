@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.session import shared_work_dir
 
 SALTS = 16
+FILTER_BITS = 1 << 24
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -57,6 +58,22 @@ def lookup_every(rows: DataFrame, table: DataFrame, key: str, spread: str, often
     return marked.where("often").drop("often").unionByName(rare)
 
 
+def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and by chance a few others; not NULL keys.
+
+    The keys' hashes are marked in FILTER_BITS bits, which are broadcast as at
+    most a 64th as many rows whatever the number of keys. The rows are filtered
+    where they are read, before any shuffle, and the join that follows drops
+    the others.
+    """
+    word, bits = free_name(rows, "word"), free_name(rows, "bits")
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    marked = keys.where(F.col(key).isNotNull()).groupBy(F.shiftright(place, 6).alias(word)).agg(F.bit_or(one).alias(bits))
+    placed = rows.where(F.col(key).isNotNull()).withColumn(word, F.shiftright(place, 6))
+    return placed.join(F.broadcast(marked), word).where(F.col(bits).bitwiseAND(one) != 0).select(rows.columns)
+
+
 def ranked(df: DataFrame, name: str, *order: Column) -> DataFrame:
     """Number the rows from 0 in a total order without sorting them in one task.
 
