@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EDIT_RATE = 0.1
-MIN_CHARS = 40
+MIN_CHARS = 40  # shorter items are searched for word by word
+MIN_WORDS = 3
 BLOCK_CHARS = 4_000_000  # item text that tasks hold at once
 
 NOT_WORD = re.compile(r"[\W_]+")
@@ -41,9 +42,10 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``edits`` (the fewest that turn the item
     into a passage of the document) and ``passage`` (the first such passage, in
-    normalised form). An item may differ by ``edit_rate`` of its length. Items
-    shorter than ``min_chars`` in normalised form, empty and NULL ones included,
-    are too common as text to prove anything and are not searched for. Repeated
+    normalised form). An item may differ by ``edit_rate`` of its length; one
+    shorter than ``min_chars`` in normalised form has to be there as whole words
+    without edits. Items of fewer than MIN_WORDS words and that length, empty and
+    NULL ones included, say nothing as text and are not searched for. Repeated
     documents and items are each reported. The benchmark is searched in blocks
     of about ``block_chars``, so that it may have any size.
     """
@@ -56,8 +58,10 @@ def find_leaks(
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        wanted = [(i, t) for i, t in ((r.item_id, normalise(r.text)) for r in part) if len(t) >= min_chars]
-        leaks = texts.mapInPandas(_searcher(wanted, edit_rate), schema)
+        items_in = [(r.item_id, normalise(r.text)) for r in part]
+        wanted = [(i, t) for i, t in items_in if len(t) >= min_chars]
+        short = [(i, t) for i, t in items_in if len(t) < min_chars and t.count(" ") >= MIN_WORDS - 1]
+        leaks = texts.mapInPandas(_searcher(wanted, short, edit_rate), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
@@ -68,16 +72,17 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
-def _searcher(items: list[tuple], edit_rate: float):
+def _searcher(items: list[tuple], short: list[tuple], edit_rate: float):
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = [t for _, t in items]
-        pieces = piece_index(wanted, edit_rate)
+        pieces, phrases = piece_index(wanted, edit_rate), phrase_index(short)
         for frame in frames:
-            rows = [
-                (doc_id, items[i][0], edits, passage)
-                for doc_id, text in zip(frame["doc_id"], frame["text"])
-                for i, edits, passage in leaks_in(normalise(text), wanted, pieces, edit_rate)
-            ]
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], map(normalise, frame["text"])):
+                rows += [(doc_id, items[i][0], edits, passage) for i, edits, passage in leaks_in(text, wanted, pieces, edit_rate)]
+                if len(phrases):
+                    found = {i: phrase for _, (ids, phrase) in phrases.iter(f" {text} ") for i in ids}
+                    rows += [(doc_id, short[i][0], 0, phrase) for i, phrase in found.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "passage"])
 
     return search
@@ -104,6 +109,19 @@ def piece_index(items: list[str], edit_rate: float) -> ahocorasick.Automaton:
     return pieces
 
 
+def phrase_index(items: list[tuple]) -> ahocorasick.Automaton:
+    """Automaton over short items between spaces, each with the numbers of the items that read so."""
+    places = defaultdict(list)
+    for i, (_, item) in enumerate(items):
+        places[item].append(i)
+    phrases = ahocorasick.Automaton()
+    for item, numbers in places.items():
+        phrases.add_word(f" {item} ", (numbers, item))
+    if places:
+        phrases.make_automaton()
+    return phrases
+
+
 def leaks_in(text: str, items: list[str], pieces: ahocorasick.Automaton, edit_rate: float) -> Iterator[tuple]:
     """(item number, edits, passage) of each item that the normalised text holds."""
     starts, exact, cuts = defaultdict(list), set(), {}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from math import ceil
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from clickflow.operators.tables import free_name, lookup, store
 # A line is common on this share of all sites, but never on fewer than FEWEST_SITES, and always on MOST_SITES.
 SITE_SHARE = 0.15
 FEWEST_SITES, MOST_SITES = 3, 10
-MIN_CHARS = 20
+MIN_CHARS = 20  # shorter lines are judged together with a neighbour
+SPACES = " \t\v\f\r"
 LOG_BUCKETS = 10
 # Beyond this relative distance from the threshold the estimate decides: more than six standard errors.
 NEAR = 0.2
@@ -52,10 +54,12 @@ def drop_common_lines(
     """The documents without the lines that at least ``min_sites`` sites share.
 
     Without ``min_sites``, it follows from the number of sites (``least_sites``).
-    ``text`` is replaced and ``removed_lines`` added; all other columns stay.
-    Lines are compared without the white space around them, and lines shorter
-    than ``min_chars`` stay, as short sentences recur by chance. A NULL site
-    counts as one site. NULL and empty texts come back as they are. Rows with
+    ``text`` is replaced and ``removed_lines`` added (with ``_`` behind its name
+    if the documents have such a column); all other columns stay. Lines are
+    compared without the white space around them. Short sentences recur by
+    chance, so a line shorter than ``min_chars`` goes only if it is common
+    together with a short line before or after it, and both have that length. A NULL
+    site counts as one site. NULL and empty texts come back as they are. Rows with
     the same id are treated alike, and rows without an id keep all lines.
     """
     held = free_name(docs, "held")
@@ -63,10 +67,8 @@ def drop_common_lines(
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
             "doc_id",
             F.xxhash64(F.coalesce(F.concat(F.lit("="), site), F.lit("none"))).alias("site"),
-            F.explode(F.array_distinct(F.transform(
-                F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) >= min_chars), _line_hash
-            ))).alias("line"),
-        ),
+            F.explode(F.array_distinct(F.flatten(F.array(*_line_keys(min_chars))))).alias("line"),
+        ).where("line != 0"),
         "lines",
     )
     if min_sites is None:
@@ -76,14 +78,43 @@ def drop_common_lines(
         lookup(lines, common, "line", "doc_id").where("common")
         .groupBy("doc_id").agg(F.collect_set("line").alias(held))
     )
-    parts = F.split("text", "\n")
-    stays = F.filter(parts, lambda x: ~F.array_contains(held, _line_hash(x)))
-    return docs.join(found, "doc_id", "left").select(
-        *[F.when(F.col(held).isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text")
+    without = F.pandas_udf(_without, "text string, removed int")
+    new = free_name(docs, "new")
+    cut = docs.join(found, "doc_id", "left").withColumn(
+        new, F.when(F.col(held).isNotNull(), without("text", held, *_line_keys(min_chars)))
+    )
+    return cut.select(
+        *[F.when(F.col(new).isNull(), F.col("text")).otherwise(F.col(f"{new}.text")).alias("text")
           if c == "text" else F.col(c) for c in docs.columns],
-        F.when(F.col(held).isNull(), 0).otherwise(F.size(parts) - F.size(stays)).alias("removed_lines"),
+        F.coalesce(F.col(f"{new}.removed"), F.lit(0)).alias(free_name(docs, "removed_lines")),
     )
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+def _without(texts: pd.Series, common: pd.Series, *keys: pd.Series) -> pd.DataFrame:
+    """The texts without the lines of which one of the keys is common."""
+    rows = []
+    for text, known, forward, backward in zip(texts, common, *keys):
+        known = set() if known is None else set(known.tolist())
+        lines = (text or "").split("\n")
+        stays = [line for line, a, b in zip(lines, forward, backward) if a not in known and b not in known] if known else lines
+        rows.append(("\n".join(stays), len(lines) - len(stays)))
+    return pd.DataFrame(rows, columns=["text", "removed"])
+
+
+def _line_keys(min_chars: int) -> list[Column]:
+    """Two keys for every line: hashes of the line itself, or of a short one with a short next and previous line.
+
+    0 stands for lines that cannot be judged, such as empty ones.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(SPACES)))
+
+    def key(line: Column, other: Column, pair: Column) -> Column:
+        both_short = F.length(line).between(1, min_chars - 1) & F.length(other).between(1, min_chars - 1)
+        return (
+            F.when(F.length(line) >= min_chars, F.xxhash64(line))
+            .when(both_short & (F.length(pair) > min_chars), F.xxhash64(pair)).otherwise(0)
+        )
+
+    following = F.zip_with(lines, F.slice(lines, F.lit(2), F.size(lines)), lambda x, y: key(x, y, F.concat(x, F.lit("\n"), y)))
+    previous = F.zip_with(lines, F.concat(F.array(F.lit("")), lines), lambda x, y: key(x, y, F.concat(y, F.lit("\n"), x)))
+    return [following, previous]

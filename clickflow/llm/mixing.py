@@ -97,15 +97,18 @@ def _repeats(docs: pd.DataFrame) -> pd.DataFrame:
 
     Documents are visited from the largest to the smallest. Each adds its share
     of words to what is owed, and is taken when the debt reaches a random part
-    of its size, so what is still owed at the end is less than a small document.
+    of its size and the missing share has room for it. So one large document
+    never exceeds the share, and small ones fill what is left of it.
     """
     docs = docs.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True])
     whole = int(docs["epochs"].iloc[0])
     part = docs["epochs"].iloc[0] - whole
     owed, repeats = 0.0, []
+    room = part * docs["size"].sum() + 0.5  # half a word for rounding
     for size, draw in zip(docs["size"].tolist(), docs["draw"].tolist()):
         owed += part * size
-        more = size > 0 and owed > size * ((draw % 2**32) / 2**32)
+        more = 0 < size <= room and owed > size * ((draw % 2**32) / 2**32)
         owed -= size * more
+        room -= size * more
         repeats.append(whole + more)
     return docs.assign(repeats=repeats)[["doc_id", "source", "size", "source_size", "target", "repeats"]]

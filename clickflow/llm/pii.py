@@ -8,7 +8,9 @@ numbers without a country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -112,16 +114,30 @@ def added_spans(texts: list[str], fixed: list[list[Span]], chain: Chain) -> list
     runs = [(n, run) for n, text in enumerate(texts) for run in _runs(text)]
     labels = chain.decode([shapes([texts[n][a:b] for a, b in run]) for n, run in runs])
     added: list[list[Span]] = [[] for _ in texts]
+    taken = [_Taken(spans) for spans in fixed]
     for (n, run), path in zip(runs, labels):
         for kind, a, b in _merged(run, path):
             text = texts[n][a:b]
             good = {"email": DOMAIN.search(text) and "@" in text, "ip": IP.fullmatch(text) and is_ip(text),
                     "card": is_card(text), "phone": is_phone(text, 7)}[kind]
-            if good and not any(a < end and start < b for start, _, _, end in fixed[n]):
+            if good and not taken[n].overlaps(a, b):
                 added[n].append((a, KINDS.index(kind), kind, b))
     return added
 
 
+class _Taken:
+    """The places of a text's fixed spans, for looking up overlaps."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        ordered = sorted((start, end) for start, _, _, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.ends = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Stretches of words, each near one with a digit or @, without symbols at their edges."""
     end_of_line = -1

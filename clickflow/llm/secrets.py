@@ -15,6 +15,9 @@ ASSIGN = r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
+# No pattern crosses a line end. Long texts are scanned in pieces of whole lines, so that the time grows with their length.
+PIECE = r"(?s).{0,8191}(?:\n|$)|.{8192}[^\n]*+\n?"
+
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
@@ -52,12 +55,37 @@ def scan(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     Repeated rows are scanned alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    assigned = _spans(text, ASSIGN, 0, "assign", lambda s: F.length(F.regexp_extract(s, ASSIGN, 1)) >= 12)
-    known = F.array_sort(F.concat(assigned, _spans(text, ACCESS, 1, "access"), _spans(text, HEX, 2, "hex")))
-    free = F.filter("random", lambda r: ~F.exists("known", lambda k: (k.start < r.end) & (r.start < k.end)))
-    return docs.select(
-        "doc_id", known.alias("known"), _spans(text, CANDIDATE, 3, "entropy", lambda s: _random(s, allowed)).alias("random")
-    ).select("doc_id", "known", free.alias("random"))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+    starts = F.aggregate(
+        pieces, nothing,
+        lambda seen, piece: F.struct((seen.at + F.length(piece)).alias("at"), F.concat(seen.all, F.array(seen.at)).alias("all")),
+        lambda seen: seen.all,
+    )
+
+    def scan_piece(piece: Column, start: Column) -> Column:
+        assigned = _spans(piece, ASSIGN, 0, "assign", lambda s: F.length(F.regexp_extract(s, ASSIGN, 1)) >= 12)
+        known = F.array_sort(F.concat(assigned, _spans(piece, ACCESS, 1, "access"), _spans(piece, HEX, 2, "hex")))
+        candidates = _spans(piece, CANDIDATE, 3, "entropy")
+        return F.struct(start.alias("start"), piece.alias("text"), known.alias("known"), candidates.alias("candidates"))
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            (s.start + by).alias("start"), s.order.alias("order"), s.kind.alias("kind"), (s.end + by).alias("end")
+        ))
+
+    def random(piece: Column) -> Column:
+        def fits(s: Column) -> Column:
+            overlaps = F.exists(piece.known, lambda k: (k.start < s.end) & (s.start < k.end))
+            return F.when(overlaps, False).otherwise(_random(F.substring(piece.text, s.start + 1, s.end - s.start), allowed))
+
+        return F.filter(piece.candidates, fits)
+
+    return docs.select("doc_id", F.zip_with(pieces, starts, scan_piece).alias("pieces")).select(
+        "doc_id",
+        F.flatten(F.transform("pieces", lambda p: moved(p.known, p.start))).alias("known"),
+        F.flatten(F.transform("pieces", lambda p: moved(random(p), p.start))).alias("random"),
+    )
 
 
 def _spans(text: Column, pattern: str, order: int, kind: str, fits: Callable[[Column], Column] | None = None) -> Column:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from math import log2
 
 import pytest
@@ -196,3 +197,41 @@ def test_words_of_page_bodies_keep_host_names_whole(spark):
     counts = url_filter.word_counts(pages.select("html"), urls)
     assert {r.piece: r.n for r in counts.collect()} == dict.fromkeys(["towns", "all", "of", "essex", "is", "near", "es"], 20)
     assert url_filter.host_words(urls, counts).first().words == ["essex", "example", "org"]
+
+
+def test_overlaps_with_fixed_spans():
+    rng = random.Random(9)
+    for _ in range(300):
+        spans = [(a, 0, "x", a + rng.randint(1, 9)) for a in rng.choices(range(50), k=rng.randint(0, 8))]
+        taken = pii._Taken(spans)
+        for a in range(50):
+            b = a + rng.randint(1, 5)
+            assert taken.overlaps(a, b) == any(a < end and start < b for start, _, _, end in spans)
+
+
+def test_secrets_in_long_texts_keep_their_places(spark):
+    rng = random.Random(12)
+    made_up = "".join(rng.choices("0123456789abcdef", k=40))
+    short = [f"é line {i} {made_up[i % 9:]} token = 'not-a-secret-{i}'" for i in range(40)]
+    texts = ["\n".join(short * 30), " ".join(short * 30), "\n" * 9000 + made_up, "x" * 8191 + "\n" + made_up, "a" * 8192 + " " + made_up + "\n"]
+    found = secrets.scan(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)).collect()
+    for r in found:
+        text = texts[r.doc_id]
+        expected = [("hex", *m.span()) for m in re.finditer("[0-9a-f]{16,}", text)]
+        expected += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
+        assert [(s.kind, s.start, s.end) for s in r.known] == sorted(expected, key=lambda s: (s[1], s[0] != "assign"))
+
+
+def test_output_columns_of_scans(spark, small_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    for query, kinds in ((queries.personal_data, pii.KINDS), (queries.document_secrets, ("assign", "access", "hex"))):
+        seen = Counter()
+        for r in query(spark, small_dir).collect():
+            spans = [(kind, int(a), int(b)) for kind, a, b in (s.split(":") for s in r.spans.split(",") if s)]
+            assert spans == sorted(spans, key=lambda s: s[1]) and all(0 <= a < b <= len(texts[r.doc_id]) for _, a, b in spans)
+            counts = {kind: r[f"n_{kind}"] for kind in kinds}
+            assert all(n <= sum(s[0] == kind for s in spans) for kind, n in counts.items())
+            if sum(counts.values()) == len(spans):
+                assert r.base_sha256 == sha256(r.spans.encode()).hexdigest()
+            seen.update(counts)
+        assert seen.total() > 20

@@ -185,3 +185,38 @@ def test_grades_without_ratings_or_words(spark):
     model = quality.fit(docs, none)
     assert [r.kept for r in quality.grade(docs, model).collect()] == [True] * 3
     assert quality.keep_good(docs.limit(0), model).count() == 0
+
+
+def test_line_ends_short_lines_and_clashing_columns(spark):
+    menu = ["Home", "Accept all cookies"]
+    ends = ["", "\r", " \t", "\t\r"]
+    rows = [
+        (i, "\n".join([f"own text of document {i}{end}", *(f"{end}{line}{end}" for line in [*menu, "a line that all sites share"]), "And.", "", f"word {i}"]), f"s{i}", i)
+        for i, end in enumerate(ends * 3)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, removed_lines int")
+    found = line_spread.drop_common_lines(table, min_sites=5).collect()
+    assert len(found) == len(rows) and found[0].__fields__ == [*table.columns, "removed_lines_"]
+    for r in found:
+        end = ends[r.doc_id % 4]
+        assert r.text == f"own text of document {r.doc_id}{end}\nAnd.\n\nword {r.doc_id}"
+        assert (r.removed_lines, r.removed_lines_) == (r.doc_id, 3)
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(1, "What is 2 + 2?"), (2, "yes"), (3, ""), (4, None), (5, "what is 2 2"), (6, "Name the capital of Peru.")]
+    docs = [(1, "So what is 2+2", None, None), (2, "what is 2 20", None, None), (3, "yes: name THE capital\nof peru", None, None), (4, None, None, None)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(1, 1, 0), (1, 5, 0), (3, 6, 0)}
+
+
+def test_one_large_document_does_not_upset_a_mix(spark):
+    rng = random.Random(4)
+    rows = [(i, f"s{i % 4}", 5000 if i < 8 else rng.randint(1, 60)) for i in range(2000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([(f"s{i}", w) for i, w in enumerate((5, 6, 7, 8))], "source string, weight long")
+    taken, targets = Counter(), {}
+    for r in mixing.mix_plan(sizes, weights).collect():
+        taken[r.source] += r.size * r.repeats
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - t) < 0.01 * t for s, t in targets.items()), (taken, targets)
