@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import attribution as attribution_ops
-from clickflow.operators import enrich, gaps, journeys, orders, paths, profiling, revenue, sessions as session_ops
+from clickflow.operators import (
+    enrich, gaps, journeys, orders, paths, profiling, quantiles, retention, revenue, sessions as session_ops,
+)
 from clickflow.operators.transactions import transactions as transactions_op
 from clickflow.plans.common import (
     PLAUSIBLE_FROM,
@@ -144,6 +146,25 @@ def revenue_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.revenue_gap_causes(gaps.purchase_attributes(_raw(spark, data_dir)))
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new clients come back in every later week."""
+    return retention.client_retention(_raw(spark, data_dir), PLAUSIBLE_FROM)
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: clients that viewed a product, then filled the cart, then bought, within a week."""
+    return retention.ordered_funnel(enriched_events(spark, data_dir))
+
+
+def revenue_quantile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue quantiles per channel and month, answered from stored daily summaries."""
+    path = shared_work_dir(spark, f"revenue_summaries/{folder_tag(data_dir)}")
+    quantiles.store_daily_revenues(all_transactions(spark, data_dir), path)
+    return quantiles.revenue_quantiles(spark, path).withColumnRenamed("period", "month").select(
+        "channel", "month", "transactions", *quantiles.SHARES
+    )
+
+
 def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transaction revenue by currency code."""
     return orders.revenue_by_currency(_raw(spark, data_dir))

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import levels
 from clickflow.operators import monitoring as mon
 from clickflow.operators import sessions as session_ops
-from clickflow.plans.common import ALERT_CHECK_AS_OF, MONITOR_RUN_TIME, session_input
+from clickflow.plans.common import ALERT_CHECK_AS_OF, MONITOR_RUN_TIME, REPORT_AS_OF, session_input
 from clickflow.session import folder_tag, prepare_session, shared_work_dir
 from clickflow.sources import history
+from clickflow.sources.purge import purge
 from clickflow.sources.raw_csv import read_raw_csv
 from clickflow.sources.tables import read_alerts_history, read_clickstream, read_metrics_history
 
+KEEP_LINES, KEEP_ALERTS = timedelta(days=30), timedelta(days=180)
+
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
@@ -48,6 +53,15 @@ def volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.volume_shifts(mon.delivery_metrics(staged))
 
 
+def purge_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw lines and alerts within their retention periods, and report what was purged."""
+    prepare_session(spark)
+    folder = shared_work_dir(spark, f"retained/{folder_tag(data_dir)}")
+    _, lines = purge(read_clickstream(spark, data_dir), "clickstream_raw", "received_at", REPORT_AS_OF, KEEP_LINES, folder)
+    _, alerts = purge(read_alerts_history(spark, data_dir), "alerts_history", "run_time", REPORT_AS_OF, KEEP_ALERTS, folder)
+    return lines.unionByName(alerts)
+
+
 def monitor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and missing, blank or unreadable times of the load."""
     return mon.health_measures(_staging(spark, data_dir)).select("total_events", "bad_timestamps", "bad_ts_pct")
