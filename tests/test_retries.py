@@ -37,7 +37,7 @@ def test_a_delivery_in_several_files_is_measured_as_a_whole(spark, small_dir, tm
         rows.write.mode("append").partitionBy("source_file").parquet(landing)
         found = stream.incremental_monitoring(spark, landing, state, files_per_trigger=3)
     staged = mon.staging_rows(raw, keep=("source_file", "received_at"))
-    expected = stream.delivery_metrics(staged).select(*stream.DELIVERY_METRIC_COLUMNS)
+    expected = mon.delivery_metrics(staged).select(*stream.DELIVERY_METRIC_COLUMNS)
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
