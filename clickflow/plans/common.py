@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators.enrich import events_enriched
 from clickflow.operators.sessions import page_key
+from clickflow.operators.tables import store
 from clickflow.operators.transactions import transactions
-from clickflow.session import ensure_checkpoint_dir, prepare_session
+from clickflow.session import prepare_session
 from clickflow.sources.tables import read_clickstream
 
 # Reporting clock of the revenue jobs: the first instant after the data span.
@@ -33,15 +34,14 @@ def enriched_events(spark: SparkSession, data_dir: str, extra_columns: tuple[str
 
 
 def session_input(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    """The enriched columns a session job needs, parsed once and checkpointed.
+    """The enriched columns a session job needs, parsed once and stored.
 
     Session numbering reads its input in several branches (timed minutes,
     untimed rows, the joins back); reading a stored slim table avoids parsing
     the raw text once per branch. ``page_key`` stands for the page URL.
     """
-    ensure_checkpoint_dir(spark)
     events = enriched_events(spark, data_dir).withColumn("page_key", page_key())
-    return events.select(*columns).checkpoint(eager=True)
+    return store(events.select(*columns), "session_input")
 
 
 def all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from clickflow.operators import attribution as attribution_ops
 from clickflow.operators import (
     enrich, gaps, journeys, orders, paths, profiling, quantiles, retention, revenue, sessions as session_ops,
 )
+from clickflow.operators.tables import store
 from clickflow.operators.transactions import transactions as transactions_op
 from clickflow.plans.common import (
     PLAUSIBLE_FROM,
@@ -18,7 +19,7 @@ from clickflow.plans.common import (
     enriched_events,
     session_input,
 )
-from clickflow.session import ensure_checkpoint_dir, folder_tag, prepare_session, shared_work_dir
+from clickflow.session import folder_tag, prepare_session, shared_work_dir
 from clickflow.sources.tables import RAW_EVENT_COLUMNS, read_clickstream
 
 
@@ -90,12 +91,11 @@ def attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its 7-day first-click and last-click channels.
 
     The raw lines are parsed once: the enriched columns the lookups need and
-    the transactions are checkpointed to the shared checkpoint folder, and the
+    the transactions are stored in the shared checkpoint folder, and the
     searches read those instead of re-parsing the raw text for each branch.
     """
-    ensure_checkpoint_dir(spark)
-    en = enriched_events(spark, data_dir).select(*ATTRIBUTION_INPUT).checkpoint(eager=True)
-    tx = transactions_op(en).checkpoint(eager=True)
+    en = store(enriched_events(spark, data_dir).select(*ATTRIBUTION_INPUT), "events")
+    tx = store(transactions_op(en), "transactions")
     return attribution_ops.attribute(tx, en)
 
 
