@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import attribution as attribution_ops
 from clickflow.operators import (
-    enrich, gaps, journeys, orders, paths, profiling, quantiles, retention, revenue, sessions as session_ops,
+    enrich, gaps, journeys, orders, paths, profiling, quantiles, restatements, retention, revenue,
+    sessions as session_ops,
 )
 from clickflow.operators.tables import store
 from clickflow.operators.transactions import transactions as transactions_op
@@ -175,6 +176,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.revenue_reconciliation(_raw(spark, data_dir))
 
 
+def revenue_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions without revenue, with the amounts that their payloads hold elsewhere."""
+    return restatements.revenue_recovery(_raw(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery changed the reported transactions and revenue of the dates it touched."""
+    return restatements.revenue_restatements(_raw(spark, data_dir))
+
+
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that met, carted and bought each product, and the order revenue."""
     return orders.product_funnel(enriched_events(spark, data_dir))

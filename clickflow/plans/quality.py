@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import identity
+from clickflow.operators import dependencies, identity
 from clickflow.operators import quality as q
 from clickflow.session import ensure_checkpoint_dir, folder_tag, prepare_session, shared_work_dir
 from clickflow.sources import exports
@@ -117,6 +117,17 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_stitching(_log(spark, data_dir))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which export columns determine others, with the number of lines that break each rule.
+
+    These lines are written to ``<checkpoint dir>/column_dependencies/<folder>/exceptions``.
+    """
+    rules, exceptions = dependencies.column_dependencies(_log(spark, data_dir).select(*EXPORT_COLUMNS[1:]))
+    base = shared_work_dir(spark, f"column_dependencies/{folder_tag(data_dir)}")
+    exceptions.select("determinants", "dependent", "line.*").write.mode("overwrite").parquet(f"{base}/exceptions")
+    return rules
+
+
 def missing_product_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase rows without a product id."""
     return q.missing_product_info(_log(spark, data_dir))
