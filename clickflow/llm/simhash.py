@@ -2,10 +2,10 @@
 
 Two fingerprints that differ in few bits agree in most of their eight bytes.
 With at most ``max_bits`` differing bits they share at least ``8 - max_bits``
-bytes at the same positions. The index therefore lists each fingerprint under
-every choice of that many positional bytes, so that a pair that meets in a list
-has reached the guaranteed count, and no list is as long as one of single bytes
-would be. Pairs that meet are verified by their differing bits.
+bytes at the same positions. The index lists each fingerprint under every choice
+of one positional byte less, as lists of single bytes would grow too long. For
+each pair that meets in a list the shared positional bytes are tallied. Pairs
+that reach the guaranteed count are kept and verified by their differing bits.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def links(distinct: DataFrame, max_bits: int, list_rows: int = LIST_ROWS) -> Dat
     returned, but two nodes are connected in the result exactly when they are
     connected by pairs within ``max_bits``.
     """
-    choices = combinations(range(8), 8 - max_bits)
+    choices = combinations(range(8), max(1, 7 - max_bits))
     masks = [sum(0xFF << 8 * byte for byte in choice) for choice in choices]
     signed = np.array(masks, dtype=np.uint64).view(np.int64).tolist()
     index = distinct.select(
@@ -159,7 +159,7 @@ def _linked(rows: np.ndarray, max_bits: int) -> pd.DataFrame:
     begins, ends = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1) + 1
     prints, nodes = rows[:, 2].view(np.uint64) if len(rows) else rows[:, 2], rows[:, 3]
     pairs = begins[ends - begins == 2]
-    near = np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= max_bits if len(pairs) else []
+    near = _near(prints[pairs], prints[pairs + 1], max_bits) if len(pairs) else []
     found = [np.stack((nodes[pairs], nodes[pairs + 1]), axis=1)[near]]
     for begin, end in zip(begins, ends):
         if end - begin > 2:
@@ -168,6 +168,15 @@ def _linked(rows: np.ndarray, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"node": node, "other": other, "fingerprint": 0})
 
 
+def _near(prints: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which pairs share enough positional bytes and then differ in at most ``max_bits`` bits."""
+    differing = prints ^ others
+    shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+    near = shared >= 8 - max_bits
+    near[near] = np.bitwise_count(differing[near]) <= max_bits
+    return near
+
+
 def _spanning(prints: np.ndarray, nodes: np.ndarray, max_bits: int) -> np.ndarray:
     """Tie every node of one list to the smallest node that it reaches within the list."""
     order = np.argsort(nodes)
@@ -176,7 +185,7 @@ def _spanning(prints: np.ndarray, nodes: np.ndarray, max_bits: int) -> np.ndarra
     while len(left):
         root, reached, left = left[0], [left[0]], left[1:]
         while reached and len(left):
-            near = np.bitwise_count(prints[left] ^ prints[reached.pop()]) <= max_bits
+            near = _near(prints[left], prints[reached.pop()], max_bits)
             found += [(nodes[i], nodes[root]) for i in left[near]]
             reached += left[near].tolist()
             left = left[~near]
