@@ -1,27 +1,30 @@
 """URL filters: fixed rules first, then the words that host and path are made of.
 
-Host names run words together. A unigram model splits them at the most likely
-places, and a multinomial naive Bayes model trained on labelled site names
-scores the words of host and path.
+Host names and paths run words together. A unigram model splits them at the most
+likely places, and a multinomial naive Bayes model trained on labelled site names
+scores the words.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections import Counter
-from functools import cache
+from dataclasses import dataclass
 from math import log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.tables import lookup_every, store
+from clickflow.operators.tables import likely_in, lookup, store
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST_WORD = 24
 ALLOWED_COST = 3
 
-# Words of site names and paths that a crawl should leave out, and of ordinary ones.
+# Words of site names and paths that a crawl should leave out, and of ordinary ones,
+# for crawls without labelled sites of their own.
 BLOCKED_SITES = """
 casino win bonus|online casino slots|free bets today|sports bets odds|poker jackpot win|lucky spin casino
 live casino poker|free spin slots|bets bonus odds|jackpot slots casino|online poker bonus|roulette casino win
@@ -91,26 +94,46 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+@dataclass(frozen=True)
+class SiteModel:
+    """What labelled sites say about words."""
+
+    words: Counter[str]  # how often each word stands in their names; single letters would break up unknown names
+    weights: dict[str, float]  # how much likelier each word is in a blocked than in an allowed site, as log odds
+    least_evidence: float  # the log odds above which a site is blocked
+
+
+def judge_urls(
+    pages: DataFrame, rules: dict[str, str], sites: DataFrame | None = None, most_sites: int = 100_000
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row.
 
     ``rules`` maps a rule to ``allow`` or ``block``. Where none fits, the score
     decides: how far the log odds that host and path belong to a blocked site
-    exceed ``least_evidence``, NULL for ruled URLs. Words unknown to the labelled sites say nothing, so a URL
-    without known words, an empty or a missing one is allowed. Repeated rows
-    are judged alike.
+    exceed the least evidence, NULL for ruled URLs. Words unknown to the labelled
+    sites say nothing, so a URL without known words, an empty or a missing one is
+    allowed. Repeated rows are judged alike.
+
+    ``sites`` are labelled sites: ``site``, the words of its name with anything
+    but letters between them, and ``blocked``. The model learns from at most
+    ``most_sites`` of them, picked by hash. Without a table it learns from a
+    short list of its own.
     """
+    model = fit(*(built_in_sites() if sites is None else read_sites(sites, most_sites)))
     host, path = split_url(F.col("url"))
     urls = store(pages.select("page_id", host.alias("host"), path.alias("path")), "urls")
-    rule = rule_for(F.col("host"), F.col("path"), rules)
-    hosts = store(host_words(urls, word_counts(pages.select("html"), urls)), "hosts")
-    score = F.lit(-least_evidence()) + _log_odds(F.concat("words", words_of("path")))
-    blocked = F.when(F.col("rule").isNull(), score)
+    counts = store(word_counts(pages.select("html")), "word_counts")
+    scores = store(text_scores(urls.select(F.explode(F.array("host", "path")).alias("text")).distinct(), counts, model), "scores")
+    scored = urls
+    for part in ("host", "path"):
+        scored = lookup(scored, scores.select(F.col("text").alias(part), F.col("score").alias(f"{part}_score")), part, "page_id")
+    score = F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0)) - model.least_evidence
     verdict = F.lit(None).cast("string")
     for name, effect in rules.items():
         verdict = F.when(F.col("rule") == name, effect).otherwise(verdict)
     return (
-        lookup_every(urls, hosts, "host", "page_id").withColumn("rule", rule).withColumn("score", blocked)
+        scored.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+        .withColumn("score", F.when(F.col("rule").isNull(), score))
         .select("page_id", "host", "path", "rule",
                 F.coalesce(verdict, F.when(F.col("score") > 0, "block").otherwise("allow")).alias("verdict"), "score")
     )
@@ -126,21 +149,45 @@ def page_text(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " "), "<[^<>]*+>", " ")
 
 
-def word_counts(html: DataFrame, urls: DataFrame) -> DataFrame:
-    """How often each word stands in page texts and URL paths: ``piece`` and ``n``."""
-    texts = html.select(page_text(F.col("html")).alias("t")).unionByName(urls.select(F.col("path").alias("t")))
+def word_counts(html: DataFrame) -> DataFrame:
+    """How often each word stands in page texts: ``piece`` and ``n``. URLs are left out, as they run words together."""
+    texts = html.select(page_text(F.col("html")).alias("t"))
     return texts.select(F.explode(words_of("t")).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
 
 
-def host_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
-    """``host`` and its ``words``, for each distinct host.
+def text_scores(texts: DataFrame, counts: DataFrame, model: SiteModel) -> DataFrame:
+    """``text`` and its ``score``, the summed weights of its words, for each text where words have any."""
+    names = texts.select("text", F.explode(words_of("text")).alias("name"))
+
+    def holds_labelled(names: pd.Series) -> pd.Series:
+        return pd.Series([
+            any(name[i : i + n] in model.weights for n in lengths for i in range(len(name) - n + 1)) for name in names
+        ], dtype=bool)
+
+    def weigh(parts: pd.Series) -> pd.Series:
+        return pd.Series([sum(model.weights.get(part, 0.0) for part in name) for name in parts], dtype=float)
+
+    lengths = sorted({len(word) for word in model.weights})
+    # A name that holds no labelled word scores nothing, however it is split.
+    telling = names.select("name").distinct().where(F.pandas_udf(holds_labelled, "boolean")("name"))
+    weighed = store(
+        split_names(telling, counts, model.words)
+        .select("name", F.pandas_udf(weigh, "double")("parts").alias("weight")).where("weight != 0"),
+        "name_weights",
+    )
+    return lookup(likely_in(names, weighed, "name"), weighed, "name", "text").where("weight IS NOT NULL").groupBy("text").agg(
+        F.sum("weight").alias("score")
+    )
+
+
+def split_names(names: DataFrame, counts: DataFrame, labelled: Counter) -> DataFrame:
+    """Each distinct ``name`` with its most likely words, ``parts``.
 
-    Only words that are part of a host's names are brought to it, so that the
-    list of all words is never sent anywhere as a whole.
+    Only words that are part of a name are brought to it, so that the list of
+    all words is never sent anywhere as a whole.
     """
     total = counts.agg(F.sum("n")).first()[0] or 1
-    names = urls.select("host").distinct().select("host", F.array_distinct(words_of("host")).alias("names"))
-    pieces = names.select(F.explode("names").alias("name")).distinct().select(
+    pieces = names.select(
         "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")
     ).select(
         "name", F.explode(F.transform(
@@ -151,17 +198,11 @@ def host_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
     listed = pieces.join(counts, "piece", "left").groupBy("name").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("piece", "n")))).alias("known")
     )
-    # Single letters would break up unknown names: the x of "adult x" is also in "example".
-    labelled = Counter(w for sites in labelled_sites() for site in sites for w in site if len(w) > 1)
 
     def segment(names: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([split_name(n, dict(k), total, labelled) for n, k in zip(names, known)])
 
-    split = listed.select("name", F.pandas_udf(segment, "array<string>")("name", "known").alias("parts"))
-    return (
-        names.select("host", F.explode_outer("names").alias("name")).join(split, "name", "left")
-        .groupBy("host").agg(F.flatten(F.collect_list("parts")).alias("words"))
-    )
+    return listed.select("name", F.pandas_udf(segment, "array<string>")("name", "known").alias("parts"))
 
 
 def split_name(name: str, known: dict[str, int], total: int, labelled: Counter) -> list[str]:
@@ -171,7 +212,7 @@ def split_name(name: str, known: dict[str, int], total: int, labelled: Counter)
     labelled words. An unknown word gets less with each letter, so that it is
     only used where nothing else fits.
     """
-    size = labelled.total()
+    size = labelled.total() or 1
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
@@ -189,13 +230,26 @@ def split_name(name: str, known: dict[str, int], total: int, labelled: Counter)
     return words[::-1]
 
 
-def labelled_sites() -> tuple[list[list[str]], list[list[str]]]:
-    """The words of each blocked and of each allowed site."""
+def built_in_sites() -> tuple[list[list[str]], list[list[str]]]:
+    """The words of each blocked and of each allowed site of the short list."""
     blocked, allowed = ([name.split() for line in sites.split("\n") for name in line.split("|") if name]
                         for sites in (BLOCKED_SITES, ALLOWED_SITES))
     return blocked, allowed
 
 
+def read_sites(sites: DataFrame, most_sites: int) -> tuple[list[list[str]], list[list[str]]]:
+    """The words of each blocked and of each allowed site of a table; rows without a name or a label are left out."""
+    labelled = sites.where("site IS NOT NULL AND blocked IS NOT NULL").select("site", "blocked")
+    rows = labelled.orderBy(F.xxhash64("site"), "site", "blocked").limit(most_sites).collect()
+    named = [(re.findall("[a-z]+", row.site.lower()), row.blocked) for row in rows]
+    return [words for words, blocked in named if blocked], [words for words, blocked in named if not blocked]
+
+
+def fit(blocked: list[list[str]], allowed: list[list[str]]) -> SiteModel:
+    words = Counter(word for site in blocked + allowed for word in site if len(word) > 1)
+    return SiteModel(words, word_weights(blocked, allowed), least_evidence(*left_out_scores(blocked, allowed)))
+
+
 def word_weights(blocked: list[list[str]], allowed: list[list[str]]) -> dict[str, float]:
     """Log of how much likelier each labelled word is in blocked than in allowed sites."""
     bad, good = (Counter(word for site in sites for word in site) for sites in (blocked, allowed))
@@ -204,35 +258,35 @@ def word_weights(blocked: list[list[str]], allowed: list[list[str]]) -> dict[str
     return {w: log((bad[w] + 1) / sizes[0]) - log((good[w] + 1) / sizes[1]) for w in words}
 
 
-def left_out_scores() -> tuple[list[float], list[float]]:
+def left_out_scores(blocked: list[list[str]], allowed: list[list[str]]) -> tuple[list[float], list[float]]:
     """The log odds of each blocked and each allowed site under the weights of all other sites."""
-    blocked, allowed = labelled_sites()
+    bad, good = (Counter(word for site in sites for word in site) for sites in (blocked, allowed))
+    n_bad, n_good, n_words = bad.total(), good.total(), len(bad | good)
 
-    def score(site: list[str], weights: dict[str, float]) -> float:
-        return sum(weights.get(word, 0.0) for word in site)
+    def score(site: list[str], own: Counter, other: Counter, n_own: int, n_other: int) -> float:
+        """Log odds for the site's own label, its words taken out of the counts."""
+        here = Counter(site)
+        known = [w for w in site if own[w] + other[w] > here[w]]
+        left = n_words - len(here.keys() - set(known))
+        sizes = n_own - len(site) + left, n_other + left
+        return sum(log((own[w] - here[w] + 1) / sizes[0]) - log((other[w] + 1) / sizes[1]) for w in known)
 
     return (
-        [score(s, word_weights(blocked[:i] + blocked[i + 1 :], allowed)) for i, s in enumerate(blocked)],
-        [score(s, word_weights(blocked, allowed[:i] + allowed[i + 1 :])) for i, s in enumerate(allowed)],
+        [score(site, bad, good, n_bad, n_good) for site in blocked],
+        [-score(site, good, bad, n_good, n_bad) for site in allowed],
     )
 
 
-@cache
-def least_evidence() -> float:
-    """The log odds above which a site is blocked.
+def least_evidence(blocked: list[float], allowed: list[float]) -> float:
+    """The log odds above which a site is blocked, from those of labelled sites left out of the weights.
 
     Of all thresholds from 0 up, so that a site without known words is allowed,
-    it is in the middle of the lowest range that judges the labelled sites best
-    when each is left out of the weights. As most sites are ordinary ones,
-    blocking one of them counts as ``ALLOWED_COST`` blocked sites let through.
+    it is in the middle of the lowest range that judges these sites best. As most
+    sites are ordinary ones, blocking one of them counts as ``ALLOWED_COST``
+    blocked sites let through.
     """
-    blocked, allowed = left_out_scores()
     steps = sorted({0.0, *(s for s in blocked + allowed if s > 0)})
-    wrong = [sum(s <= t for s in blocked) + ALLOWED_COST * sum(s > t for s in allowed) for t in steps]
+    bad, good = sorted(blocked), sorted(allowed)
+    wrong = [bisect_right(bad, t) + ALLOWED_COST * (len(good) - bisect_right(good, t)) for t in steps]
     best = wrong.index(min(wrong))
     return (steps[best] + steps[min(best + 1, len(steps) - 1)]) / 2
-
-
-def _log_odds(words: Column) -> Column:
-    weights = F.create_map(*[F.lit(x) for item in word_weights(*labelled_sites()).items() for x in item])
-    return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(F.element_at(weights, w), F.lit(0.0)))

@@ -1,5 +1,6 @@
 """Personal data, secrets, token counts and URL verdicts. All personal data, credentials and sites are made up."""
 
+import math
 import os
 import random
 import re
@@ -173,7 +174,7 @@ def test_url_verdicts(spark):
 
 
 def test_every_labelled_site_gets_its_verdict(spark):
-    sites = [(site, verdict) for verdict, group in zip(("block", "allow"), url_filter.labelled_sites()) for site in group]
+    sites = [(site, verdict) for verdict, group in zip(("block", "allow"), url_filter.built_in_sites()) for site in group]
     sites += [(["spam", "farm"], "block"), (["adult", "x"], "block"), (["blog", "adult", "x"], "block"), (["fast"], "allow"), (["blog"], "allow"), (["server"], "allow")]
     rows = [(i, f"http://www.{'-'.join(site)}.example.org/en/{i}", None, None) for i, (site, _) in enumerate(sites)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
@@ -182,8 +183,14 @@ def test_every_labelled_site_gets_its_verdict(spark):
 
 
 def test_labelled_sites_left_out_of_the_weights():
-    blocked, allowed = url_filter.left_out_scores()
-    least = url_filter.least_evidence()
+    sites = url_filter.built_in_sites()
+    blocked, allowed = url_filter.left_out_scores(*sites)
+    for group, scores in enumerate((blocked, allowed)):
+        for i in range(0, len(scores), 9):
+            others = [s if g != group else s[:i] + s[i + 1 :] for g, s in enumerate(sites)]
+            weights = url_filter.word_weights(*others)
+            assert scores[i] == pytest.approx(sum(weights.get(w, 0.0) for w in sites[group][i]))
+    least = url_filter.least_evidence(blocked, allowed)
     assert sum(s > least for s in blocked) / len(blocked) > 0.9
     assert sum(s <= least for s in allowed) / len(allowed) > 0.9
 
@@ -192,11 +199,41 @@ def test_words_of_page_bodies_keep_host_names_whole(spark):
     body = "<title>Towns</title><style>p{essex:0}</style><script>var es = 'sex'</script><!-- es sex --><p>All of <b>Essex</b> is near</p>"
     rows = [(i, "http://essex.example.org/es/", body, None) for i in range(20)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
-    host, path = url_filter.split_url(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    counts = url_filter.word_counts(pages.select("html"), urls)
-    assert {r.piece: r.n for r in counts.collect()} == dict.fromkeys(["towns", "all", "of", "essex", "is", "near", "es"], 20)
-    assert url_filter.host_words(urls, counts).first().words == ["essex", "example", "org"]
+    counts = url_filter.word_counts(pages.select("html"))
+    assert {r.piece: r.n for r in counts.collect()} == dict.fromkeys(["towns", "all", "of", "essex", "is", "near"], 20)
+    names = spark.createDataFrame([("essex",), ("example",)], "name string")
+    words = url_filter.fit(*url_filter.built_in_sites()).words
+    assert {tuple(r.parts) for r in url_filter.split_names(names, counts, words).collect()} == {("essex",), ("example",)}
+
+
+def test_names_are_split_at_the_likeliest_places():
+    rng = random.Random(6)
+    known = {"a": 5, "ab": 9, "b": 2, "ba": 4, "aab": 3, "bab": 1}
+    labelled = Counter({"ab": 2, "bb": 3})
+    total = sum(known.values())
+
+    def cost(word):
+        share = (known.get(word, 0) / total + labelled[word] / 5) / 2
+        return math.log(share) if share else math.log(1 / (total + 5)) - 2.5 * len(word)
+
+    for _ in range(60):
+        name = "".join(rng.choices("abc", k=rng.randint(1, 9)))
+        cuts = [[i for i in range(1, len(name)) if n >> i - 1 & 1] for n in range(2 ** (len(name) - 1))]
+        ways = [[name[a:b] for a, b in zip([0, *c], [*c, len(name)])] for c in cuts]
+        found = url_filter.split_name(name, known, total, labelled)
+        assert "".join(found) == name
+        assert sum(map(cost, found)) == pytest.approx(max(sum(map(cost, way)) for way in ways))
+
+
+def test_words_run_together_in_paths_and_labelled_tables(spark):
+    urls = ["http://a.example.org/onlinecasino/", "http://a.example.org/citylibrary/", "http://a.example.org/goodgarden"]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {}).collect()} == {0: "block", 1: "allow", 2: "allow"}
+    # Labels made up for this test.
+    rows = [("garden good", True), ("Garden-fence", True), ("garden", True), ("casino", False), ("casino online", False), (None, True), ("x", None)]
+    sites = spark.createDataFrame(rows, "site string, blocked boolean")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {}, sites).collect()} == {0: "allow", 1: "allow", 2: "block"}
+    assert {r.verdict for r in url_filter.judge_urls(pages, {}, sites.limit(0)).collect()} == {"allow"}
 
 
 def test_overlaps_with_fixed_spans():
