@@ -2,8 +2,10 @@
 
 Deliveries land as Parquet files under a landing folder (partitioned by
 ``source_file``); the file source picks them up oldest first. A micro-batch
-takes at most ``files_per_trigger`` files: one when deliveries arrive one at a
-time, several when a backlog is caught up. Every job keys its results by
+takes about ``files_per_trigger`` deliveries: one when they arrive one at a
+time, several when a backlog is caught up. Large deliveries come in several
+files each, and a batch then takes as many more, so that the number of batches,
+each of which reads or rewrites stored results, does not grow with their size. Every job keys its results by
 ``source_file`` (or merges commutatively), so how deliveries are grouped into
 batches never changes a result. Progress lives in the query's checkpoint
 folder, so a restarted job resumes after the last committed batch.
@@ -12,6 +14,7 @@ folder, so a restarted job resumes after the last committed batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,15 +35,23 @@ RAW_SCHEMA = T.StructType(
 )
 
 
-# Files a catch-up micro-batch may take at most; bounds the work of one batch.
+# Deliveries, of one file each, that a catch-up micro-batch may take at most.
 FILES_PER_TRIGGER = 8
 
 
+def files_of_deliveries(spark: SparkSession, landing_dir: str, deliveries: int) -> int:
+    """How many files so many landed deliveries have on average; a file outside a delivery's folder is one of its own."""
+    files = spark.read.schema(RAW_SCHEMA).parquet(landing_dir).inputFiles()
+    folders = [f.rpartition("/")[0] for f in files]
+    landed = {folder if "/source_file=" in folder else f for folder, f in zip(folders, files)}
+    return max(deliveries, ceil(deliveries * len(files) / max(1, len(landed))))
+
+
 def delivery_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw lines of newly landed delivery files, oldest file first."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", files_of_deliveries(spark, landing_dir, files_per_trigger))
         .option("latestFirst", False)
         .parquet(landing_dir)
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.enrich import events_enriched
 from clickflow.operators.sessions import number_sessions
+from clickflow.operators.tables import store
 from clickflow.session import prepare_session
 from clickflow.streaming.deliveries import FILES_PER_TRIGGER, StagedPublisher, delivery_stream, path_exists, run_until_caught_up
 
@@ -57,7 +58,7 @@ def streaming_sessions(
         # gap rule, so the delivery is first collapsed to one interval per
         # (client, minute): the merge window then holds at most one row per
         # minute of the span for a client, however many events it sent.
-        points = (
+        minutes = (
             events_enriched(df)
             .filter(F.col("client_id").isNotNull() & F.col("event_ts").isNotNull())
             .groupBy("client_id", F.date_trunc("minute", "event_ts").alias("_minute"))
@@ -70,6 +71,7 @@ def streaming_sessions(
         )
 
         def compute() -> DataFrame:
+            points = store(minutes, "points")  # read four times below
             clients = points.select("client_id").distinct()
             touched = clients.select(_bucket(buckets).alias("_bucket")).distinct()
             if path_exists(s, table):

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from clickflow.sources.tables import RAW_EVENT_COLUMNS
-from clickflow.streaming import monitoring, resent
+from clickflow.streaming import deliveries, monitoring, resent
 from clickflow.streaming.deliveries import RAW_SCHEMA
 
 START = datetime(2025, 9, 2, 1, 40)
@@ -75,3 +75,10 @@ def test_resent_lines(spark, tmp_path, files_per_trigger):
     found = resent.drop_resent_lines(spark, landing, state, files_per_trigger=files_per_trigger)
     assert found.columns == ["row_id", "source_file", "received_at", *RAW_EVENT_COLUMNS]
     assert sorted(map(tuple, found.select(RAW_SCHEMA.names).collect())) == sorted(brute_new_lines(rows, 7))
+
+
+def test_a_batch_takes_all_files_of_large_deliveries(spark, tmp_path):
+    rows = spark.range(60, numPartitions=3).selectExpr("id AS row_id", "concat('day', id % 2) AS source_file")
+    rows.write.partitionBy("source_file").parquet(f"{tmp_path}/landing")  # three files for each delivery
+    assert deliveries.files_of_deliveries(spark, f"{tmp_path}/landing", 1) == 3
+    assert deliveries.files_of_deliveries(spark, f"{tmp_path}/landing", 8) == 24
