@@ -85,9 +85,12 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     Rows are clustered by the partition column first, so each partition is
     written by one task as one file instead of one small file per task.
     """
+    _replace_partitions(df.repartition(partition_col), path, partition_col)
+
+
+def _replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -135,4 +138,5 @@ class StagedPublisher:
             self._made[batch_id] = stage
         staged = spark.read.schema(content.schema).parquet(stage)
         if not staged.isEmpty():
-            write_partitions(staged, self.table_path, self.partition_col)
+            # The staged files are clustered already.
+            _replace_partitions(staged, self.table_path, self.partition_col)
