@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from clickflow.operators.dependencies import column_dependencies
+from clickflow.operators.dependencies import _cells, column_dependencies
 from clickflow.plans import quality
 
 
@@ -69,3 +69,11 @@ def test_no_rules(spark):
     for table in (empty, empty.select("a"), spark.createDataFrame([("x", "y")], "a string, b string")):
         rules, exceptions = column_dependencies(table)
         assert rules.count() == exceptions.count() == 0
+
+
+def test_rules_are_first_tried_on_a_part(spark):
+    lines = spark.range(8000).selectExpr("id % 4000 AS code0", "id AS code1")
+    rules = {0: (frozenset("a"), "b")}
+    assert _cells(lines, ["a", "b"], rules).count() == 8000
+    for large in ((), {frozenset("a")}):
+        assert 0 < _cells(lines, ["a", "b"], rules, 8, large).count() < 2000
