@@ -33,11 +33,11 @@ def strip_ws(c: Column) -> Column:
 
 
 def _iso_parts(text: Column):
-    """(matches, wall-clock body 'yyyy-MM-dd[T ]HH:mm:ss[.f]', zone or '').
+    """(wall-clock body 'yyyy-MM-dd[T ]HH:mm:ss[.f]', zone or '') of text that has the ISO shape.
 
-    One pattern test validates the shape; the parts are then cut at fixed
-    positions (the zone, when present, is the trailing 'Z' or 6 characters),
-    which is much cheaper than extracting regex groups.
+    The parts are cut at fixed positions (the zone, when present, is the
+    trailing 'Z' or 6 characters), which is much cheaper than extracting regex
+    groups.
     """
     t = strip_ws(text)
     n = F.length(t)
@@ -50,7 +50,7 @@ def _iso_parts(text: Column):
         .when(body_len == 16, F.concat(body, F.lit(":00")))
         .otherwise(body)
     )
-    return t.rlike(ISO_DATETIME), local, zone
+    return local, zone
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -59,10 +59,16 @@ def parse_iso_instant(text: Column) -> Column:
     Text without a zone is UTC; an offset is applied. Invalid dates or hours
     give NULL. The canonical text always carries its zone, so the result does
     not depend on the session time zone.
+
+    The expression is kept short: Java does not compile methods of more than
+    8,000 bytes, and Spark puts all columns of a projection into one method.
     """
-    matches, local, zone = _iso_parts(text)
-    canonical = F.concat(local, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(matches, canonical.try_cast("timestamp"))
+    t = strip_ws(text)
+    to_minute = F.rpad(F.substring(t, 1, 16), 16, "T00:00")
+    rest = F.substring(t, 17, 16)  # [:ss[.fraction]][zone]
+    seconds = F.when(rest.startswith(":"), F.lit("")).otherwise(F.lit(":00"))
+    utc = F.when(rest.rlike("[Z+-]"), F.lit("")).otherwise(F.lit("Z"))
+    return F.when(t.rlike(ISO_DATETIME), F.concat(to_minute, seconds, rest, utc).try_cast("timestamp"))
 
 
 def parse_iso_wall_clock(text: Column) -> Column:
@@ -71,7 +77,7 @@ def parse_iso_wall_clock(text: Column) -> Column:
     Any Z or offset is dropped, not applied; NULL when the text as a whole,
     offset included, is not readable as an instant.
     """
-    _, local, _ = _iso_parts(text)
+    local, _ = _iso_parts(text)
     return F.when(parse_iso_instant(text).isNotNull(), local.try_cast("timestamp_ntz"))
 
 
@@ -92,7 +98,7 @@ def parse_export_instant(text: Column) -> Column:
 
 def zone_form(text: Column) -> Column:
     """The zone written at the end of a time text: 'Z', '+HH:mm', '-HH:mm' or 'none'."""
-    _matches, _local, zone = _iso_parts(text)
+    _local, zone = _iso_parts(text)
     return F.when(zone == "", F.lit("none")).otherwise(zone)
 
 

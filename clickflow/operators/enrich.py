@@ -62,8 +62,9 @@ def events_enriched(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> Data
     """Every raw event with time, payload fields, UTM source, channel and device.
 
     ``extra_columns`` are passed through after ``row_id`` (for example
-    ``source_file``). Two chained projections: the first parses the payload and
-    the URL once, the second reads fields from the parsed values.
+    ``source_file``). Chained projections: the first parses the payload and the
+    URL once, the second reads fields from the parsed values, the last reads
+    the revenue's number and classifies.
     """
     first = raw.select(
         "row_id",
@@ -86,7 +87,7 @@ def events_enriched(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> Data
         "event_ts",
         "event_name",
         payload.scalar_text(F.col("_obj"), "transaction_id").alias("transaction_id"),
-        numeric_text_to(payload.scalar_text(F.col("_obj"), "revenue"), "double").alias("revenue"),
+        payload.scalar_text(F.col("_obj"), "revenue").alias("revenue"),
         payload.scalar_text(F.col("_obj"), "product_id").alias("product_id"),
         "user_agent",
         "utm_source_param",
@@ -94,6 +95,7 @@ def events_enriched(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> Data
     )
     return second.withColumns(
         {
+            "revenue": numeric_text_to(F.col("revenue"), "double"),
             "channel": classify.marketing_channel(F.col("utm_source"), F.col("referrer")),
             "device_category": classify.device_category(F.col("user_agent")),
         }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -65,6 +66,27 @@ def test_session_gap_counts_minute_boundaries(spark):
     assert sorted(r.session_seq for r in nulls) == [1, 2, 3]
 
 
+def test_time_text_forms(spark):
+    noon = datetime(2025, 9, 1, 12)
+    forms = {
+        "2025-09-01": datetime(2025, 9, 1), "2025-09-01T12:00": noon, "2025-09-01 12:00Z": noon,
+        "2025-09-01T14:00+02:00": noon, "2025-09-01 12:00:00": noon, " 2025-09-01T10:30:00-01:30\t": noon,
+        "2025-09-01T12:00:00.000250Z": noon.replace(microsecond=250), "2025-09-01Z": None, "2025-09-01T12": None,
+        "2025-09-01T12:00:00.1234567Z": None, "2025-02-30T12:00": None, "2025-09-01T25:00Z": None, "2025": None, "": None,
+    }
+    df = _raw(spark, [(i, "c", None, None, text, None, None, None) for i, text in enumerate(forms)])
+    got = {r.row_id: r.event_ts for r in enrich.event_timestamp(df).collect()}
+    assert [got[i] for i in range(len(forms))] == list(forms.values())
+
+
+def test_enrichment_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    # Java interprets methods over 8,000 bytes, which doubles the time of every line.
+    _raw(spark, []).write.parquet(f"{tmp_path}/raw")
+    enrich.events_enriched(spark.read.parquet(f"{tmp_path}/raw")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_long_session_and_duration(spark):
     d = datetime(2025, 9, 1, 10, 0, 0)
     times = [d + timedelta(minutes=25 * i) for i in range(10)]
